@@ -17,21 +17,15 @@ writer at a time.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from signalyard.operators.joins import join_null_safe
 from signalyard.sources.tables import read_table, table_exists
 from signalyard.sources.workspace import ensure_checkpoint_dir
 
 
-def null_safe_match(left: DataFrame, right: DataFrame, keys: list[str]):
-    """Join condition equating ``keys`` of two frames, with NULL equal to NULL."""
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def replace_matching(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """``target`` upserted with ``updates`` on ``keys``, as a lazy DataFrame.
 
@@ -40,7 +34,7 @@ def replace_matching(target: DataFrame, updates: DataFrame, keys: list[str]) ->
     the remaining target rows are kept.
     """
     update_keys = updates.select(*keys).distinct()
-    kept = target.join(update_keys, null_safe_match(target, update_keys, keys), "left_anti")
+    kept = join_null_safe(target, update_keys, keys, "left_anti")
     return kept.unionByName(updates.select(*target.columns))
 
 
