@@ -31,8 +31,10 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_table(spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
     """Scan a table by catalog name or Parquet path."""
     if is_path(name):
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(name)
+        if schema is None:
+            return spark.read.parquet(name)
+        # Partition columns come back last; keep the declared order instead.
+        return spark.read.schema(schema).parquet(name).select(*[f"`{c}`" for c in schema.fieldNames()])
     return spark.read.table(name)
 
 
