@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.numeric import ratio_half_even, safe_ratio
-from signalyard.functions.stats import normal_cdf, normal_quantile
+from signalyard.functions.stats import approximate_quantile, normal_cdf, refine_quantile
 from signalyard.operators.joins import join_null_safe
 
 DEFAULT_CONTROL = "A"
@@ -306,14 +306,18 @@ def required_sample_size(pairs: DataFrame, plans: DataFrame | None) -> DataFrame
         pairs = pairs.withColumn("_alpha", F.lit(None)).withColumn("_target", F.lit(None))
     alpha = F.coalesce(F.col("_alpha"), F.lit(ALPHA))
     target = F.coalesce(F.col("_target"), F.lit(TARGET_POWER))
-    h = cohens_h()
-    staged = pairs.select(
+    # Staged projections keep each intermediate a column reference, so the
+    # quantile and power expressions are not inlined into one another.
+    staged = pairs.select("*", alpha.alias("_a"), target.alias("_t"), cohens_h().alias("_h"))
+    staged = staged.select(
+        "*",
+        approximate_quantile(F.lit(1.0) - F.col("_a")).alias("_xa"),
+        approximate_quantile(F.col("_t")).alias("_xb"),
+    )
+    staged = staged.select(
         "*",
-        alpha.alias("_a"),
-        target.alias("_t"),
-        h.alias("_h"),
-        normal_quantile(F.lit(1.0) - alpha).alias("_za"),
-        normal_quantile(target).alias("_zb"),
+        refine_quantile(F.col("_xa"), F.lit(1.0) - F.col("_a")).alias("_za"),
+        refine_quantile(F.col("_xb"), F.col("_t")).alias("_zb"),
     )
     estimate = F.ceil(F.lit(2.0) * F.pow((F.col("_za") + F.col("_zb")) / F.col("_h"), 2))
     candidates = F.array(estimate - 1, estimate, estimate + 1)
