@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.dates import in_utc_days, on_utc_day, parse_day, utc_date
 from signalyard.functions.numeric import percent_half_up
+from signalyard.operators.distinct import approx_distinct_by
 
 CLICK_COLUMNS = ["click_id", "campaign_id", "channel", "user_id", "click_timestamp"]
 PURCHASE_COLUMNS = ["purchase_id", "click_id", "revenue", "purchase_timestamp"]
@@ -130,14 +131,12 @@ def unique_users_by_campaign(clicks: DataFrame) -> DataFrame:
 
 
 def approx_unique_users_by_campaign(clicks: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct visitors per campaign.
+    """Distinct visitors per campaign, estimated within a relative error bound.
 
-    The sketch merges across partitions, so the estimate does not depend on
-    row order, and a hot visitor costs nothing extra.
+    Sketches merge across partitions, so the estimate does not depend on
+    row order, and a hot visitor costs nothing extra (see ``distinct``).
     """
-    return clicks.groupBy("campaign_id").agg(
-        F.approx_count_distinct("user_id", relative_sd).cast("double").alias("approx_unique_users")
-    )
+    return approx_distinct_by(clicks, ["campaign_id"], "user_id", "approx_unique_users", relative_sd)
 
 
 def clicks_on_date(clicks: DataFrame, day: str | dt.date) -> DataFrame:

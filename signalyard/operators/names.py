@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from signalyard.operators.distinct import approx_distinct_by
 from signalyard.operators.joins import join_null_safe
 
 TOP_N = 10
@@ -310,7 +311,5 @@ def approx_top_names_by_year(silver: DataFrame, n: int = TOP_N) -> DataFrame:
 
 
 def approx_unique_names_by_year(silver: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL names per ``(year, sex)``."""
-    return silver.groupBy("year", "sex").agg(
-        F.approx_count_distinct("first_name", relative_sd).cast("double").alias("approx_unique_names")
-    )
+    """Distinct non-NULL names per ``(year, sex)``, estimated within a relative error bound."""
+    return approx_distinct_by(silver, ["year", "sex"], "first_name", "approx_unique_names", relative_sd)
