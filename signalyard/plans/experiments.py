@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalyard.operators import experiments as ex
 from signalyard.sources.tables import read_input
+from signalyard.sources.workspace import new_run_dir
 
 SEGMENT_BY = ("segment",)
 
@@ -252,6 +253,10 @@ def write_experiment_report(spark: SparkSession, data_dir: str, report_path: str
     return spark.read.parquet(report_path)
 
 
+def experiment_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return write_experiment_report(spark, data_dir, f"{new_run_dir(spark, 'experiment-report')}/report")
+
+
 def experiment_outcome_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.outcome_quality(_outcomes(spark, data_dir), _plans(spark, data_dir))
 

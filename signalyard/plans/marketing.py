@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalyard.operators import marketing as mk
 from signalyard.sources.tables import read_input
+from signalyard.sources.workspace import new_run_dir
 
 DEFAULT_DAY = "2024-03-15"
 HEAD_ROWS = 10
@@ -154,6 +155,29 @@ def orphan_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return mk.orphan_purchases(_clicks(spark, data_dir), _purchases(spark, data_dir))
 
 
+def quarantine_orphans(
+    spark: SparkSession,
+    clicks: DataFrame,
+    purchases: DataFrame,
+    attributed_path: str,
+    quarantine_path: str,
+) -> DataFrame:
+    """Store the attributed rows and, apart from them, the purchases attribution drops.
+
+    Returns the quarantine table as stored.
+    """
+    mk.attribute_purchases(clicks, purchases).write.mode("overwrite").parquet(attributed_path)
+    mk.orphan_purchases(clicks, purchases).write.mode("overwrite").parquet(quarantine_path)
+    return spark.read.parquet(quarantine_path)
+
+
+def orphan_purchases_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    run_dir = new_run_dir(spark, "orphan-purchases")
+    return quarantine_orphans(
+        spark, _clicks(spark, data_dir), _purchases(spark, data_dir), f"{run_dir}/attributed", f"{run_dir}/quarantine"
+    )
+
+
 ORPHAN_PURCHASES_SQL = """
 SELECT p.*, CASE WHEN p.click_id IS NULL THEN 'no_click_id' ELSE 'unknown_click' END AS reason
 FROM purchases p

@@ -121,6 +121,14 @@ def clean_silver(
     return SilverResult(stored, profile, initial, final, percentage, excessive)
 
 
+def quarantine_rejected(
+    spark: SparkSession, bronze_table: str, quarantine_table: str, min_year: int = qa.MIN_YEAR
+) -> DataFrame:
+    """Store every bronze row that cleaning removes, with its reason, apart from silver."""
+    rejected = qa.rejected_rows(read_table(spark, bronze_table), min_year)
+    return overwrite_with_schema_merge(spark, rejected, quarantine_table)
+
+
 def gold_table(prefix: str, suffix: str) -> str:
     return f"{prefix}_{suffix}"
 
@@ -171,6 +179,10 @@ class PipelineLayout:
     def silver(self) -> str:
         return f"{self.workspace}/silver"
 
+    @property
+    def quarantine(self) -> str:
+        return f"{self.workspace}/rejected"
+
     @property
     def gold_prefix(self) -> str:
         return f"{self.workspace}/gold"
@@ -244,6 +256,12 @@ WHERE count IS NOT NULL AND count > 0 AND year IS NOT NULL AND year >= 1900
 """
 
 
+def rejected_name_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    layout = _layout(spark, "names-rejected")
+    ingest_bronze(spark, table_path(data_dir, SOURCE), layout.bronze, fmt="parquet")
+    return quarantine_rejected(spark, layout.bronze, layout.quarantine)
+
+
 def build_gold_names(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = _layout(spark, "names-gold")
     ingest_bronze(spark, table_path(data_dir, SOURCE), layout.bronze, fmt="parquet")
