@@ -62,17 +62,17 @@ def arm_summary(outcomes: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def with_control(summary: DataFrame, plans: DataFrame | None) -> DataFrame:
-    """Add ``control_arm``: the plan's control label, else ``A``.
+def with_control(summary: DataFrame, plans: DataFrame | None, default_control: str = DEFAULT_CONTROL) -> DataFrame:
+    """Add ``control_arm``: the plan's control label, else ``default_control``.
 
     Plans are one row per experiment, so this join is tiny and adaptive
     execution broadcasts it.
     """
     if plans is None:
-        return summary.withColumn("control_arm", F.lit(DEFAULT_CONTROL))
+        return summary.withColumn("control_arm", F.lit(default_control))
     labels = plans.select("experiment_id", F.col("control_arm").alias("_plan_control"))
     joined = summary.join(labels, "experiment_id", "left")
-    return joined.withColumn("control_arm", F.coalesce(F.col("_plan_control"), F.lit(DEFAULT_CONTROL))).drop(
+    return joined.withColumn("control_arm", F.coalesce(F.col("_plan_control"), F.lit(default_control))).drop(
         "_plan_control"
     )
 
@@ -116,9 +116,18 @@ def lift_decomposition(summary: DataFrame, plans: DataFrame | None) -> DataFrame
     )
 
 
-def pair_with_control(summary: DataFrame, plans: DataFrame | None, by: tuple[str, ...] = ()) -> DataFrame:
-    """One row per non-control arm of an experiment whose control has rows, beside the control's counts."""
-    labelled = with_control(summary, plans)
+def pair_with_control(
+    summary: DataFrame,
+    plans: DataFrame | None,
+    by: tuple[str, ...] = (),
+    default_control: str = DEFAULT_CONTROL,
+) -> DataFrame:
+    """One row per non-control arm of an experiment whose control has rows, beside the control's counts.
+
+    With ``by`` (for example ``("segment",)``) arms are paired within each
+    group, NULL being a group of its own.
+    """
+    labelled = with_control(summary, plans, default_control)
     control = _control_rows(labelled, by)
     treatment = labelled.where(F.col("arm") != F.col("control_arm")).select(
         "experiment_id",
@@ -195,22 +204,33 @@ def power_at(h: Column, n: Column, z_alpha) -> Column:
     return F.when(n > 0, normal_cdf(h * F.sqrt(n.cast("double") / 2.0) - z_alpha))
 
 
-def _grid() -> Column:
-    return F.sequence(F.lit(GRID_START), F.lit(GRID_STOP - 1), F.lit(GRID_STEP))
+def _grid(start: int = GRID_START, stop: int = GRID_STOP, step: int = GRID_STEP) -> Column:
+    """Per-arm sample sizes ``start, start + step, ...`` below ``stop`` (exclusive)."""
+    if step <= 0 or stop <= start:
+        raise ValueError(f"empty sample-size grid {start}..{stop} step {step}")
+    return F.sequence(F.lit(start), F.lit(stop - 1), F.lit(step))
 
 
-def min_grid_size(h: Column, z_alpha: float, target: float = TARGET_POWER) -> Column:
+def min_grid_size(
+    h: Column,
+    z_alpha: float,
+    target: float = TARGET_POWER,
+    start: int = GRID_START,
+    stop: int = GRID_STOP,
+    step: int = GRID_STEP,
+) -> Column:
     """Smallest grid size whose power reaches ``target``; NULL when none does."""
-    reaching = F.filter(_grid(), lambda n: power_at(h, n, z_alpha) >= F.lit(target))
+    reaching = F.filter(_grid(start, stop, step), lambda n: power_at(h, n, z_alpha) >= F.lit(target))
     return F.when(h.isNotNull(), F.array_min(reaching)).cast("int")
 
 
-def proportion_ztest(pairs: DataFrame, alpha: float = ALPHA) -> DataFrame:
+def proportion_ztest(pairs: DataFrame, alpha: float = ALPHA, by: tuple[str, ...] = ()) -> DataFrame:
     """One-sided pooled two-proportion z-test of treatment over control, no continuity correction."""
     z = z_score()
     p_value = one_sided_p_value(z)
     return pairs.select(
         "experiment_id",
+        *by,
         "treatment_arm",
         pooled_rate().alias("p_pooled"),
         pooled_se().alias("se"),
@@ -220,12 +240,13 @@ def proportion_ztest(pairs: DataFrame, alpha: float = ALPHA) -> DataFrame:
     )
 
 
-def difference_interval(pairs: DataFrame, z: float = CI_Z) -> DataFrame:
+def difference_interval(pairs: DataFrame, z: float = CI_Z, by: tuple[str, ...] = ()) -> DataFrame:
     """Two-sided unpooled interval for ``p_b - p_a`` at a fixed critical value."""
     difference = _p_b() - _p_a()
     margin = margin_of_error(z)
     return pairs.select(
         "experiment_id",
+        *by,
         "treatment_arm",
         difference.alias("difference"),
         margin.alias("margin_of_error"),
@@ -244,53 +265,69 @@ def _relative_lift() -> Column:
     )
 
 
-def observed_lift(pairs: DataFrame) -> DataFrame:
+def observed_lift(pairs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Absolute lift in points and relative lift in percent, from exact rates."""
     return pairs.select(
         "experiment_id",
+        *by,
         "treatment_arm",
         _absolute_lift().alias("absolute_lift_points"),
         _relative_lift().alias("relative_lift_percent"),
     )
 
 
-def effect_size(pairs: DataFrame) -> DataFrame:
-    return pairs.select("experiment_id", "treatment_arm", cohens_h().alias("effect_size_h"))
+def effect_size(pairs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Signed Cohen's h per comparison."""
+    return pairs.select("experiment_id", *by, "treatment_arm", cohens_h().alias("effect_size_h"))
 
 
-def achieved_power(pairs: DataFrame, alpha: float = ALPHA) -> DataFrame:
+def achieved_power(pairs: DataFrame, alpha: float = ALPHA, by: tuple[str, ...] = ()) -> DataFrame:
     """Power of the observed effect at the control's size, arms assumed equal."""
     h = cohens_h()
     return pairs.select(
         "experiment_id",
+        *by,
         "treatment_arm",
         h.alias("effect_size_h"),
         power_at(h, F.col("control_users"), z_for_alpha(alpha)).alias("power"),
     )
 
 
-def power_curve(pairs: DataFrame, alpha: float = ALPHA) -> DataFrame:
-    """Power of each comparison's observed effect at per-arm sizes 100, 500, ..., 9700."""
+def power_curve(
+    pairs: DataFrame,
+    alpha: float = ALPHA,
+    start: int = GRID_START,
+    stop: int = GRID_STOP,
+    step: int = GRID_STEP,
+    by: tuple[str, ...] = (),
+) -> DataFrame:
+    """Power of each comparison's observed effect at per-arm sizes ``start``, ``start + step``, ... below ``stop``."""
     h = cohens_h()
-    grid = pairs.select("experiment_id", "treatment_arm", h.alias("_h"), F.explode(_grid()).alias("sample_size"))
+    grid = pairs.select(
+        "experiment_id", *by, "treatment_arm", h.alias("_h"), F.explode(_grid(start, stop, step)).alias("sample_size")
+    )
     return grid.select(
         "experiment_id",
+        *by,
         "treatment_arm",
         F.col("sample_size").cast("int").alias("sample_size"),
         power_at(F.col("_h"), F.col("sample_size"), z_for_alpha(alpha)).alias("power"),
     )
 
 
-def min_sample_size(pairs: DataFrame, alpha: float = ALPHA, target: float = TARGET_POWER) -> DataFrame:
+def min_sample_size(
+    pairs: DataFrame, alpha: float = ALPHA, target: float = TARGET_POWER, by: tuple[str, ...] = ()
+) -> DataFrame:
     """Smallest grid size per arm at which the observed effect reaches ``target`` power."""
     return pairs.select(
         "experiment_id",
+        *by,
         "treatment_arm",
         min_grid_size(cohens_h(), z_for_alpha(alpha), target).alias("min_sample_size"),
     )
 
 
-def required_sample_size(pairs: DataFrame, plans: DataFrame | None) -> DataFrame:
+def required_sample_size(pairs: DataFrame, plans: DataFrame | None, by: tuple[str, ...] = ()) -> DataFrame:
     """Per-arm size at which the observed effect reaches the planned power at the planned alpha.
 
     Solved in closed form, ``n = 2 ((z_alpha + z_power) / h)^2`` rounded up,
@@ -328,6 +365,7 @@ def required_sample_size(pairs: DataFrame, plans: DataFrame | None) -> DataFrame
     required = F.when(F.col("_h") > 0, F.greatest(F.lit(2).cast("bigint"), F.array_min(reaching).cast("bigint")))
     return staged.select(
         "experiment_id",
+        *by,
         "treatment_arm",
         F.col("_a").alias("alpha"),
         F.col("_t").alias("target_power"),

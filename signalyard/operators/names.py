@@ -187,6 +187,11 @@ def recent_top_names(top: DataFrame, min_year: int = RECENT_RANKS_FROM) -> DataF
     return since_year(top, min_year).select("year", "sex", "first_name", "rank")
 
 
+def longest_running_name(trends: DataFrame) -> DataFrame:
+    """The first trend row in ``trend_order``: at most one row, none when there are no trends."""
+    return trends.orderBy(*trend_order()).limit(1)
+
+
 def report_summary(stats: DataFrame, all_time: DataFrame, trends: DataFrame) -> DataFrame:
     """One row: period, distinct years, all-time table size, mean births per ``(year, sex)`` row,
     and the longest-running name with its ranking-row count (NULL when there is none).
@@ -194,7 +199,7 @@ def report_summary(stats: DataFrame, all_time: DataFrame, trends: DataFrame) ->
     ``avg_yearly_births`` averages ``(year, sex)`` rows, so with two sexes it
     is half the mean yearly total; ``yearly_totals`` gives the true figure.
     """
-    longest = trends.orderBy(*trend_order()).limit(1)
+    longest = longest_running_name(trends)
     return stats.agg(
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
