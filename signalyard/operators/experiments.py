@@ -17,7 +17,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from signalyard.functions.dates import utc_date
 from signalyard.functions.numeric import ratio_half_even, safe_ratio
 from signalyard.functions.stats import approximate_quantile, normal_cdf, refine_quantile
 from signalyard.operators.joins import join_null_safe
@@ -187,6 +189,15 @@ def one_sided_p_value(z: Column) -> Column:
     return F.lit(1.0) - normal_cdf(z)
 
 
+def with_p_value(df: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """Add ``p_value`` (one-sided, from the ``z_score`` column) and ``significant``.
+
+    Two projections, so the distribution function is evaluated once per row.
+    """
+    staged = df.withColumn("p_value", one_sided_p_value(F.col("z_score")))
+    return staged.withColumn("significant", F.col("p_value") < F.lit(alpha))
+
+
 def margin_of_error(z: float = CI_Z) -> Column:
     pa, pb = _p_a(), _p_b()
     var = pa * (F.lit(1.0) - pa) / F.col("control_users") + pb * (F.lit(1.0) - pb) / F.col("treatment_users")
@@ -226,18 +237,15 @@ def min_grid_size(
 
 def proportion_ztest(pairs: DataFrame, alpha: float = ALPHA, by: tuple[str, ...] = ()) -> DataFrame:
     """One-sided pooled two-proportion z-test of treatment over control, no continuity correction."""
-    z = z_score()
-    p_value = one_sided_p_value(z)
-    return pairs.select(
+    staged = pairs.select(
         "experiment_id",
         *by,
         "treatment_arm",
         pooled_rate().alias("p_pooled"),
         pooled_se().alias("se"),
-        z.alias("z_score"),
-        p_value.alias("p_value"),
-        (p_value < F.lit(alpha)).alias("significant"),
+        z_score().alias("z_score"),
     )
+    return with_p_value(staged, alpha)
 
 
 def difference_interval(pairs: DataFrame, z: float = CI_Z, by: tuple[str, ...] = ()) -> DataFrame:
@@ -377,13 +385,11 @@ def required_sample_size(pairs: DataFrame, plans: DataFrame | None, by: tuple[st
 
 def experiment_report(pairs: DataFrame, by: tuple[str, ...] = (), alpha: float = ALPHA) -> DataFrame:
     """One row per comparison: rates, test, interval, lifts, effect size, power and grid sample size."""
-    z = z_score()
-    p_value = one_sided_p_value(z)
     difference = _p_b() - _p_a()
     margin = margin_of_error()
     h = cohens_h()
     z_alpha = z_for_alpha(alpha)
-    return pairs.select(
+    report = pairs.select(
         "experiment_id",
         *by,
         "control_arm",
@@ -395,9 +401,7 @@ def experiment_report(pairs: DataFrame, by: tuple[str, ...] = (), alpha: float =
         "treatment_conversions",
         "treatment_rate",
         (F.try_divide(F.col("treatment_rate"), F.col("control_rate")) - F.lit(1.0)).alias("relative_improvement"),
-        z.alias("z_score"),
-        p_value.alias("p_value"),
-        (p_value < F.lit(alpha)).alias("significant"),
+        z_score().alias("z_score"),
         (difference - margin).alias("ci_low"),
         (difference + margin).alias("ci_high"),
         _absolute_lift().alias("absolute_lift_points"),
@@ -406,6 +410,10 @@ def experiment_report(pairs: DataFrame, by: tuple[str, ...] = (), alpha: float =
         power_at(h, F.col("control_users"), z_alpha).alias("power"),
         min_grid_size(h, z_alpha).alias("min_sample_size"),
     )
+    columns = report.columns
+    at = columns.index("z_score") + 1
+    ordered = columns[:at] + ["p_value", "significant"] + columns[at:]
+    return with_p_value(report, alpha).select(*ordered)
 
 
 def outcome_quality(outcomes: DataFrame, plans: DataFrame | None) -> DataFrame:
@@ -431,3 +439,50 @@ def outcome_quality(outcomes: DataFrame, plans: DataFrame | None) -> DataFrame:
         (F.count_if(F.col("arm") == control) / total).alias("control_share"),
     )
 
+
+
+def daily_progress(
+    outcomes: DataFrame, plans: DataFrame | None, alpha: float = ALPHA, default_control: str = DEFAULT_CONTROL
+) -> DataFrame:
+    """Per comparison and UTC assignment day: cumulative counts and the z-test as of that day.
+
+    Shows how a running test evolved. The log is first reduced to counts per
+    experiment, arm and day; the control's day counts are set beside each
+    treatment arm's (a union, zero-filled), and running sums over days give
+    the cumulative counts, so every window holds one row per day, never per
+    unit. Each look is an unadjusted one-sided test: repeated looks inflate
+    the false-positive rate, so this is for monitoring, not for stopping.
+    """
+    daily = outcomes.groupBy("experiment_id", "arm", utc_date(F.col("assigned_at")).alias("day")).agg(
+        F.count("converted").alias("users"), F.coalesce(F.sum("converted"), F.lit(0)).cast("bigint").alias("conv")
+    )
+    labelled = with_control(daily, plans, default_control)
+    control = labelled.where(F.col("arm") == F.col("control_arm"))
+    treatment = labelled.where(F.col("arm") != F.col("control_arm")).withColumnRenamed("arm", "treatment_arm")
+    comparisons = treatment.select("experiment_id", "treatment_arm").distinct()
+    zero = F.lit(0).cast("bigint")
+    control_side = control.join(comparisons, "experiment_id").select(
+        "experiment_id", "control_arm", "treatment_arm", "day",
+        F.col("users").alias("cu"), F.col("conv").alias("cc"), zero.alias("tu"), zero.alias("tc"),
+    )
+    treatment_side = treatment.join(control.select("experiment_id").distinct(), "experiment_id", "left_semi").select(
+        "experiment_id", "control_arm", "treatment_arm", "day",
+        zero.alias("cu"), zero.alias("cc"), F.col("users").alias("tu"), F.col("conv").alias("tc"),
+    )
+    per_day = (
+        control_side.unionByName(treatment_side)
+        .groupBy("experiment_id", "control_arm", "treatment_arm", "day")
+        .agg(*[F.sum(c).alias(c) for c in ("cu", "cc", "tu", "tc")])
+    )
+    upto = Window.partitionBy("experiment_id", "treatment_arm").orderBy("day").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    cumulative = per_day.select(
+        "experiment_id", "control_arm", "treatment_arm", "day",
+        F.sum("cu").over(upto).cast("bigint").alias("control_users"),
+        F.sum("cc").over(upto).cast("bigint").alias("control_conversions"),
+        F.sum("tu").over(upto).cast("bigint").alias("treatment_users"),
+        F.sum("tc").over(upto).cast("bigint").alias("treatment_conversions"),
+    )
+    with_z = cumulative.withColumn("z_score", z_score())
+    return with_p_value(with_z, alpha)

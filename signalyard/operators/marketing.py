@@ -261,3 +261,52 @@ def head_rows(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
 def tail_rows(df: DataFrame, n: int, order: list[Column], reversed_order: list[Column]) -> DataFrame:
     """The last ``n`` rows in ``order``, presented in that order."""
     return df.orderBy(*reversed_order).limit(n).orderBy(*order)
+
+
+def attribution_window_kpis(clicks: DataFrame, purchases: DataFrame, window_days: int = 7) -> DataFrame:
+    """Channel KPIs crediting only purchases made within ``window_days`` after their click.
+
+    A purchase is credited to a click row when their ids match and the
+    purchase time lies in ``[click, click + window]``; the window is part of
+    the join condition, so a click whose purchases all fall outside it still
+    counts once, uncredited. Counts follow ``channel_kpis``.
+    """
+    window_micros = window_days * 86_400_000_000
+    c = clicks.select(*CLICK_COLUMNS).alias("c")
+    p = purchases.select("click_id", "purchase_id", "revenue", "purchase_timestamp").alias("p")
+    lag = F.unix_micros(F.col("p.purchase_timestamp")) - F.unix_micros(F.col("c.click_timestamp"))
+    condition = (F.col("c.click_id") == F.col("p.click_id")) & (lag >= 0) & (lag <= window_micros)
+    joined = c.join(p, condition, "left")
+    clicks_n = F.count(F.col("c.click_id"))
+    purchases_n = F.count(F.col("p.purchase_id"))
+    return joined.groupBy(F.col("c.channel").alias("channel")).agg(
+        clicks_n.alias("total_clicks"),
+        purchases_n.alias("total_purchases"),
+        percent_half_up(purchases_n, clicks_n).alias("conversion_rate_percent"),
+        F.sum(F.coalesce(F.col("p.revenue"), F.lit(0.0))).cast("double").alias("total_revenue"),
+    )
+
+
+def conversion_lag_by_channel(clicks: DataFrame, purchases: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """How long purchases take after their click, per channel, in hours.
+
+    Over attributed pairs with both times present: the number of pairs,
+    approximate median, 90th and 99th percentile of the lag (rank error at most
+    ``1 / accuracy``), and the share of pairs bought within one day and within
+    seven days. Guides the choice of an attribution window.
+    """
+    pairs = attribute_purchases(clicks, purchases).where(
+        F.col("purchase_timestamp").isNotNull() & F.col("click_timestamp").isNotNull()
+    )
+    hours = (F.unix_micros("purchase_timestamp") - F.unix_micros("click_timestamp")) / F.lit(3_600_000_000.0)
+    lagged = pairs.select("channel", hours.alias("lag_hours"))
+    q = F.percentile_approx("lag_hours", [0.5, 0.9, 0.99], accuracy)
+    total = F.count(F.lit(1))
+    return lagged.groupBy("channel").agg(
+        total.alias("purchases"),
+        q[0].alias("p50_hours"),
+        q[1].alias("p90_hours"),
+        q[2].alias("p99_hours"),
+        (F.count_if(F.col("lag_hours") <= 24) / total).alias("within_1_day"),
+        (F.count_if(F.col("lag_hours") <= 24 * 7) / total).alias("within_7_days"),
+    )

@@ -272,3 +272,40 @@ FROM ab_outcomes o LEFT JOIN experiment_plans p USING (experiment_id)
 GROUP BY o.experiment_id
 """
 
+
+
+def experiment_daily_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.daily_progress(_outcomes(spark, data_dir), _plans(spark, data_dir))
+
+
+EXPERIMENT_DAILY_PROGRESS_SQL = f"""
+WITH d AS (
+  SELECT o.experiment_id, o.arm, CAST(timezone('UTC', o.assigned_at) AS DATE) AS day,
+         COUNT(o.converted) AS users, CAST(COALESCE(SUM(o.converted), 0) AS BIGINT) AS conv,
+         COALESCE(MAX(p.control_arm), 'A') AS control_arm
+  FROM ab_outcomes o LEFT JOIN experiment_plans p USING (experiment_id)
+  GROUP BY o.experiment_id, o.arm, day),
+cmp AS (SELECT DISTINCT experiment_id, arm AS treatment_arm FROM d WHERE arm <> control_arm),
+both_sides AS (
+  SELECT c.experiment_id, c.control_arm, k.treatment_arm, c.day, c.users AS cu, c.conv AS cc, 0 AS tu, 0 AS tc
+  FROM d c JOIN cmp k ON c.experiment_id = k.experiment_id WHERE c.arm = c.control_arm
+  UNION ALL
+  SELECT t.experiment_id, t.control_arm, t.arm, t.day, 0, 0, t.users, t.conv
+  FROM d t WHERE t.arm <> t.control_arm
+    AND t.experiment_id IN (SELECT experiment_id FROM d WHERE arm = control_arm)),
+per_day AS (SELECT experiment_id, control_arm, treatment_arm, day,
+                   SUM(cu) AS cu, SUM(cc) AS cc, SUM(tu) AS tu, SUM(tc) AS tc
+            FROM both_sides GROUP BY ALL),
+cum AS (SELECT experiment_id, control_arm, treatment_arm, day,
+               CAST(SUM(cu) OVER w AS BIGINT) AS control_users, CAST(SUM(cc) OVER w AS BIGINT) AS control_conversions,
+               CAST(SUM(tu) OVER w AS BIGINT) AS treatment_users, CAST(SUM(tc) OVER w AS BIGINT) AS treatment_conversions
+        FROM per_day
+        WINDOW w AS (PARTITION BY experiment_id, treatment_arm ORDER BY day
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+pairs AS (SELECT *, CAST(control_conversions AS DOUBLE) / NULLIF(control_users, 0) AS pa,
+                    CAST(treatment_conversions AS DOUBLE) / NULLIF(treatment_users, 0) AS pb FROM cum)
+SELECT experiment_id, control_arm, treatment_arm, day, control_users, control_conversions,
+       treatment_users, treatment_conversions, {_Z} AS z_score, 1 - {_phi_sql(_Z)} AS p_value,
+       1 - {_phi_sql(_Z)} < 0.05 AS significant
+FROM pairs
+"""

@@ -244,3 +244,28 @@ SELECT * FROM (
   LIMIT {TAIL_ROWS})
 ORDER BY click_timestamp ASC NULLS LAST, click_id ASC NULLS FIRST, ingested_at ASC NULLS FIRST
 """
+
+
+ATTRIBUTION_WINDOW_DAYS = 7
+
+
+def attribution_window_kpis(spark: SparkSession, data_dir: str, window_days: int = ATTRIBUTION_WINDOW_DAYS) -> DataFrame:
+    return mk.attribution_window_kpis(_clicks(spark, data_dir), _purchases(spark, data_dir), window_days)
+
+
+ATTRIBUTION_WINDOW_KPIS_SQL = f"""
+SELECT c.channel,
+       COUNT(c.click_id) AS total_clicks,
+       COUNT(p.purchase_id) AS total_purchases,
+       {_RATE} AS conversion_rate_percent,
+       CAST(SUM(COALESCE(p.revenue, 0)) AS DOUBLE) AS total_revenue
+FROM campaign_clicks c LEFT JOIN purchases p
+  ON c.click_id = p.click_id
+ AND p.purchase_timestamp >= c.click_timestamp
+ AND p.purchase_timestamp <= c.click_timestamp + INTERVAL {ATTRIBUTION_WINDOW_DAYS} DAY
+GROUP BY c.channel
+"""
+
+
+def conversion_lag_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mk.conversion_lag_by_channel(_clicks(spark, data_dir), _purchases(spark, data_dir))
