@@ -42,7 +42,8 @@ def test_revenue_quantiles_within_rank_bound(spark, request, which):
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             assert v in ordered
             positions = [i + 1 for i, x in enumerate(ordered) if x == v]
-            assert any(abs(p / len(ordered) - q) <= 0.01 for p in positions) or len(ordered) < 100
+            # Ranks move in steps of 1/n, so a small channel cannot be closer than that.
+            assert any(abs(p / len(ordered) - q) <= max(0.01, 1 / len(ordered)) for p in positions)
         assert r.p50 <= r.p90 <= r.p99
 
 
@@ -65,3 +66,26 @@ def test_top_names_within_bounds(spark, request, which):
         for r in rows:
             assert abs(r.estimated_births - counts[r.first_name]) <= 0.001 * births
             assert counts[r.first_name] >= tenth - 0.002 * births
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_conversion_lag_quantiles_are_lags_within_rank_bound(spark, request, which):
+    data = request.getfixturevalue(which)
+    pairs = pm.attribute_purchases(spark, data).where(
+        F.col("purchase_timestamp").isNotNull() & F.col("click_timestamp").isNotNull()
+    )
+    lags: dict = {}
+    for channel, click_ts, bought in pairs.select("channel", "click_timestamp", "purchase_timestamp").collect():
+        lags.setdefault(channel, []).append((bought - click_ts).total_seconds() / 3600.0)
+    result = pm.conversion_lag_by_channel(spark, data).collect()
+    assert {r.channel for r in result} == set(lags)
+    for r in result:
+        ordered = sorted(lags[r.channel])
+        n = len(ordered)
+        assert r.purchases == n
+        assert r.within_1_day == pytest.approx(sum(x <= 24 for x in ordered) / n)
+        assert r.within_7_days == pytest.approx(sum(x <= 168 for x in ordered) / n)
+        for q, v in ((0.5, r.p50_hours), (0.9, r.p90_hours), (0.99, r.p99_hours)):
+            close = [i + 1 for i, x in enumerate(ordered) if abs(x - v) < 1e-6]
+            assert close, (r.channel, q, v)
+            assert any(abs(p / n - q) <= max(0.01, 1 / n) for p in close)
