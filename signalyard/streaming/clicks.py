@@ -72,8 +72,14 @@ def ingest_clicks(
 
 
 def earliest_per_click(batch: DataFrame) -> DataFrame:
-    """The earliest-arriving row of each click id in a batch of rows."""
-    first = Window.partitionBy("click_id").orderBy(F.col("ingested_at").asc())
+    """The earliest-arriving row of each click id in a batch of rows.
+
+    Rows arriving at the same instant are normally identical; if they are
+    not, the smallest by campaign, channel, visitor and event time is kept,
+    so the choice never depends on partitioning.
+    """
+    tie_break = [F.col(c).asc_nulls_first() for c in ("campaign_id", "channel", "user_id", "click_timestamp")]
+    first = Window.partitionBy("click_id").orderBy(F.col("ingested_at").asc(), *tie_break)
     return batch.withColumn("_arrival", F.row_number().over(first)).where(F.col("_arrival") == 1).drop("_arrival")
 
 
