@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from signalyard.operators.joins import join_null_safe
-from signalyard.sources.tables import read_table, table_exists
+from signalyard.sources.tables import table_exists
 from signalyard.sources.workspace import ensure_checkpoint_dir
 
 
@@ -46,6 +46,32 @@ def assert_unique_keys(df: DataFrame, keys: list[str], what: str = "source") ->
         raise ValueError(f"{what} rows repeat the key {values}")
 
 
+# Characters Spark escapes as %XX in partition directory names.
+_ESCAPED = set('"#%\'*/:=?\\{[]^') | {chr(c) for c in range(0x20)} | {"\x7f"}
+DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_dir(path: str, column: str, value) -> str:
+    """Directory holding the rows of ``column = value`` in a table partitioned by ``column``."""
+    if value is None:
+        text = DEFAULT_PARTITION
+    else:
+        raw = value.isoformat() if hasattr(value, "isoformat") else str(value)
+        text = "".join(f"%{ord(ch):02X}" if ch in _ESCAPED else ch for ch in raw)
+    return f"{path.rstrip('/')}/{column}={text}"
+
+
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType, partition_col: str, values: list
+) -> DataFrame:
+    """Rows of the listed partitions only; other partitions are not even listed."""
+    dirs = [d for d in (partition_dir(path, partition_col, v) for v in values) if table_exists(spark, d)]
+    if not dirs:
+        return spark.createDataFrame([], schema)
+    frame = spark.read.schema(schema).option("basePath", path).parquet(*dirs)
+    return frame.select(*[f"`{c}`" for c in schema.fieldNames()])
+
+
 def create_if_missing(spark: SparkSession, path: str, schema: StructType, partition_col: str) -> None:
     """Create an empty partitioned table when nothing exists at ``path``."""
     if not table_exists(spark, path):
@@ -81,7 +107,7 @@ def upsert_partitions(
     touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
     if not touched:
         return []
-    target = read_table(spark, path, schema).where(F.col(partition_col).isin(touched))
+    target = read_partitions(spark, path, schema, partition_col, touched)
     merged = replace_matching(target, updates, keys).checkpoint(eager=True)
     (
         merged.repartition(partition_col)

@@ -151,3 +151,15 @@ def test_pipeline_stops_before_silver_on_loss_and_resumes(spark, folder):
     assert {r[1]: r[3] for r in first} == {"ADA": 8, "BEA": 8}
     again, _ = nt.run_name_trends(spark, csv, workspace, run_id="r2")
     assert _rows(again) == first
+
+
+def test_partition_directories_match_spark_escaping(spark, folder):
+    from signalyard.sources.upsert import read_partitions
+
+    path = os.path.join(folder, "escaped")
+    values = ["exp-a", "a/b:c=d%", "spaced value", None]
+    df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "key string, n int")
+    df.write.partitionBy("key").parquet(path)
+    schema = df.schema
+    got = read_partitions(spark, path, schema, "key", values + ["absent"]).collect()
+    assert sorted((r.key or "", r.n) for r in got) == sorted((v or "", i) for i, v in enumerate(values))
