@@ -19,15 +19,19 @@ failure gives the same tables.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from signalyard.functions.dates import utc_date
+from signalyard.functions.numeric import percent_half_up
 from signalyard.operators import marketing as mk
 from signalyard.plans.kpi_report import read_report, upsert_report
 from signalyard.streaming.clicks import CLICK_SCHEMA
-from signalyard.streaming.common import file_stream, land_batch, read_landed, run_available
+from signalyard.sources.upsert import read_partitions
+from signalyard.streaming.common import file_stream, land_batch, read_landed, run_available, with_batch_column
 
 PURCHASE_SCHEMA = StructType(
     [
@@ -120,6 +124,80 @@ def _days_filter(days: list[str], include_undated: bool):
     return cond | F.col("report_date").isNull() if include_undated else cond
 
 
+DELTA_SCHEMA = StructType(
+    [
+        StructField("channel", StringType()),
+        StructField("report_date", StringType()),
+        StructField("d_clicks", LongType()),
+        StructField("d_purchases", LongType()),
+        StructField("d_revenue", DoubleType()),
+    ]
+)
+CLICK_STATE_SCHEMA = StructType(
+    [
+        StructField("groups", StringType()),
+        StructField("rows", LongType()),
+        StructField("purchases", LongType()),
+        StructField("revenue", DoubleType()),
+    ]
+)
+
+
+def _contributions(click_id, groups, rows, purchases, revenue) -> dict:
+    """What one click id adds to each (channel, day): attributed rows, purchases, revenue."""
+    out = {}
+    for channel, day, copies in groups:
+        if day is None:
+            continue
+        if click_id is None:
+            out[(channel, day)] = (0, 0, 0.0)
+        else:
+            out[(channel, day)] = (copies * max(rows, 1), copies * purchases, copies * revenue)
+    return out
+
+
+def _click_kpi_deltas(key, frames, state):
+    """Per click id: fold new click and purchase rows into its state, emit the change it causes.
+
+    The state holds the click's row count per (channel, day) and its purchase
+    totals, so a purchase arriving long after its click changes the click's
+    day by exactly the right amount, with no look at any other click.
+    """
+    import json
+
+    import pandas as pd
+
+    click_id = key[0]
+    if state.exists:
+        groups_json, rows, purchases, revenue = state.get
+        groups = [tuple(g) for g in json.loads(groups_json)]
+    else:
+        groups, rows, purchases, revenue = [], 0, 0, 0.0
+    before = _contributions(click_id, groups, rows, purchases, revenue)
+    counts = {(c, d): n for c, d, n in groups}
+    for pdf in frames:
+        # A click id has a handful of rows: a plain loop is cheaper than pandas grouping.
+        columns = (pdf[c].tolist() for c in ("_kind", "channel", "report_date", "purchase_id", "revenue"))
+        for kind, channel, day, purchase_id, amount in zip(*columns):
+            if kind == "click":
+                group = (None if pd.isna(channel) else channel, None if pd.isna(day) else day)
+                counts[group] = counts.get(group, 0) + 1
+            elif click_id is not None:
+                rows += 1
+                purchases += 0 if pd.isna(purchase_id) else 1
+                revenue += 0.0 if pd.isna(amount) else float(amount)
+    groups = [(c, d, n) for (c, d), n in counts.items()]
+    state.update((json.dumps(groups), rows, purchases, revenue))
+    after = _contributions(click_id, groups, rows, purchases, revenue)
+    deltas = []
+    for group, (clicks_n, purchases_n, revenue_n) in after.items():
+        old = before.get(group)
+        if old is None or old != (clicks_n, purchases_n, revenue_n):
+            o = old or (0, 0, 0.0)
+            deltas.append((group[0], group[1], clicks_n - o[0], purchases_n - o[1], revenue_n - o[2]))
+    yield pd.DataFrame(deltas, columns=["channel", "report_date", "d_clicks", "d_purchases", "d_revenue"])
+
+
 def daily_kpis(
     spark: SparkSession,
     clicks_dir: str,
@@ -129,28 +207,55 @@ def daily_kpis(
     checkpoint: str,
     max_files_per_trigger: int | None = 1,
 ) -> DataFrame:
-    """Keep the daily channel KPI table current from the two feeds; returns the report table."""
-    landing = _Landing(workspace)
+    """Keep the daily channel KPI table current from the two feeds; returns the report table.
+
+    Both feeds are grouped by click id with state (``applyInPandasWithState``),
+    which emits each click's change in contribution to its (channel, day).
+    Each micro-batch lands those changes under its batch id (partitioned by
+    day), then recomputes only the days it touched from their changes and
+    upserts them. Work per batch follows the batch and its days, not the
+    history; re-running a batch after a failure replays the same state
+    version and lands the same changes.
+    """
+    from pyspark import cloudpickle
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    # Ship the per-click function by value, so executors need not have this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    deltas_path = f"{workspace}/kpi_changes"
+    stream = click_and_purchase_stream(spark, clicks_dir, purchases_dir, max_files_per_trigger).withColumn(
+        "report_date", utc_date(F.col("click_timestamp")).cast("string")
+    )
+    changes = stream.select("_kind", "click_id", "channel", "report_date", "purchase_id", "revenue").groupBy(
+        "click_id"
+    ).applyInPandasWithState(
+        _click_kpi_deltas, DELTA_SCHEMA, CLICK_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         batch = batch.persist()
         try:
-            new_clicks, new_purchases = landing.land(batch, batch_id)
-            days, _ = landing.affected_days(session, new_clicks, new_purchases)
+            days = sorted(r[0] for r in batch.select("report_date").distinct().collect() if r[0] is not None)
             if not days:
                 return
-            clicks = landing.all_clicks(session).where(_days_filter(days, False))
-            rows = mk.kpis_by(clicks, landing.all_purchases(session), "channel", F.to_date("report_date").alias("report_date"))
+            land_batch(batch, deltas_path, batch_id, partition_by=("report_date",))
+            landed = read_partitions(
+                session, deltas_path, with_batch_column(DELTA_SCHEMA), "report_date", days
+            )
+            clicks_n = F.sum("d_clicks").cast("bigint")
+            purchases_n = F.sum("d_purchases").cast("bigint")
+            rows = landed.groupBy("channel", F.to_date("report_date").alias("report_date")).agg(
+                clicks_n.alias("total_clicks"),
+                purchases_n.alias("total_purchases"),
+                percent_half_up(purchases_n, clicks_n).alias("conversion_rate_percent"),
+                F.sum("d_revenue").cast("double").alias("total_revenue"),
+            )
             upsert_report(session, rows, report_path)
         finally:
             batch.unpersist()
 
-    writer = (
-        click_and_purchase_stream(spark, clicks_dir, purchases_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = changes.writeStream.outputMode("append").foreachBatch(process).option("checkpointLocation", checkpoint)
     run_available(writer)
     return read_report(spark, report_path).select(
         "channel", "report_date", "total_clicks", "total_purchases", "conversion_rate_percent", "total_revenue"
