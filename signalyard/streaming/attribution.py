@@ -19,8 +19,6 @@ failure gives the same tables.
 
 from __future__ import annotations
 
-import sys
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
@@ -133,69 +131,49 @@ DELTA_SCHEMA = StructType(
         StructField("d_revenue", DoubleType()),
     ]
 )
-CLICK_STATE_SCHEMA = StructType(
-    [
-        StructField("groups", StringType()),
-        StructField("rows", LongType()),
-        StructField("purchases", LongType()),
-        StructField("revenue", DoubleType()),
-    ]
-)
-
-
-def _contributions(click_id, groups, rows, purchases, revenue) -> dict:
-    """What one click id adds to each (channel, day): attributed rows, purchases, revenue."""
-    out = {}
-    for channel, day, copies in groups:
-        if day is None:
-            continue
-        if click_id is None:
-            out[(channel, day)] = (0, 0, 0.0)
-        else:
-            out[(channel, day)] = (copies * max(rows, 1), copies * purchases, copies * revenue)
-    return out
-
-
-def _click_kpi_deltas(key, frames, state):
-    """Per click id: fold new click and purchase rows into its state, emit the change it causes.
-
-    The state holds the click's row count per (channel, day) and its purchase
-    totals, so a purchase arriving long after its click changes the click's
-    day by exactly the right amount, with no look at any other click.
+def kpi_changes(clicks: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Additive changes to the daily channel KPIs, from a click stream and a purchase stream.
+
+    A click row whose id has ``k`` purchases adds ``max(k, 1)`` attributed rows,
+    which is the sum of three event streams, each keyed or stateless, so no
+    per-click code is needed:
+
+    * every click row adds one row (a click without an id adds none but
+      still makes its group exist);
+    * every (click row, purchase) pair adds one row, its purchase and its
+      revenue: a stream-stream inner join on the click id;
+    * every click row whose id has at least one purchase takes one row back:
+      a join with the de-duplicated click ids of the purchases.
+
+    Spark's state store holds the join state, so each micro-batch touches only
+    its own keys, whichever side arrives first and however late.
     """
-    import json
-
-    import pandas as pd
-
-    click_id = key[0]
-    if state.exists:
-        groups_json, rows, purchases, revenue = state.get
-        groups = [tuple(g) for g in json.loads(groups_json)]
-    else:
-        groups, rows, purchases, revenue = [], 0, 0, 0.0
-    before = _contributions(click_id, groups, rows, purchases, revenue)
-    counts = {(c, d): n for c, d, n in groups}
-    for pdf in frames:
-        # A click id has a handful of rows: a plain loop is cheaper than pandas grouping.
-        columns = (pdf[c].tolist() for c in ("_kind", "channel", "report_date", "purchase_id", "revenue"))
-        for kind, channel, day, purchase_id, amount in zip(*columns):
-            if kind == "click":
-                group = (None if pd.isna(channel) else channel, None if pd.isna(day) else day)
-                counts[group] = counts.get(group, 0) + 1
-            elif click_id is not None:
-                rows += 1
-                purchases += 0 if pd.isna(purchase_id) else 1
-                revenue += 0.0 if pd.isna(amount) else float(amount)
-    groups = [(c, d, n) for (c, d), n in counts.items()]
-    state.update((json.dumps(groups), rows, purchases, revenue))
-    after = _contributions(click_id, groups, rows, purchases, revenue)
-    deltas = []
-    for group, (clicks_n, purchases_n, revenue_n) in after.items():
-        old = before.get(group)
-        if old is None or old != (clicks_n, purchases_n, revenue_n):
-            o = old or (0, 0, 0.0)
-            deltas.append((group[0], group[1], clicks_n - o[0], purchases_n - o[1], revenue_n - o[2]))
-    yield pd.DataFrame(deltas, columns=["channel", "report_date", "d_clicks", "d_purchases", "d_revenue"])
+    dated = clicks.where(F.col("click_timestamp").isNotNull()).select(
+        "click_id", "channel", utc_date(F.col("click_timestamp")).cast("string").alias("report_date")
+    )
+    credited = purchases.where(F.col("click_id").isNotNull()).select("click_id", "purchase_id", "revenue")
+    zero_l, zero_d = F.lit(0).cast("bigint"), F.lit(0.0)
+    rows = dated.select(
+        "channel",
+        "report_date",
+        F.when(F.col("click_id").isNull(), 0).otherwise(1).cast("bigint").alias("d_clicks"),
+        zero_l.alias("d_purchases"),
+        zero_d.alias("d_revenue"),
+    )
+    keyed = dated.where(F.col("click_id").isNotNull())
+    pairs = keyed.join(credited, "click_id").select(
+        "channel",
+        "report_date",
+        F.lit(1).cast("bigint").alias("d_clicks"),
+        F.when(F.col("purchase_id").isNull(), 0).otherwise(1).cast("bigint").alias("d_purchases"),
+        F.coalesce(F.col("revenue"), zero_d).alias("d_revenue"),
+    )
+    first_purchase = credited.select("click_id").dropDuplicates(["click_id"])
+    taken_back = keyed.join(first_purchase, "click_id").select(
+        "channel", "report_date", F.lit(-1).cast("bigint").alias("d_clicks"), zero_l.alias("d_purchases"),
+        zero_d.alias("d_revenue"),
+    )
+    return rows.unionByName(pairs).unionByName(taken_back)
 
 
 def daily_kpis(
@@ -209,28 +187,16 @@ def daily_kpis(
 ) -> DataFrame:
     """Keep the daily channel KPI table current from the two feeds; returns the report table.
 
-    Both feeds are grouped by click id with state (``applyInPandasWithState``),
-    which emits each click's change in contribution to its (channel, day).
-    Each micro-batch lands those changes under its batch id (partitioned by
-    day), then recomputes only the days it touched from their changes and
-    upserts them. Work per batch follows the batch and its days, not the
-    history; re-running a batch after a failure replays the same state
-    version and lands the same changes.
+    ``kpi_changes`` turns the feeds into additive changes per (channel, day).
+    Each micro-batch lands its changes under its batch id (partitioned by
+    day), recomputes only the days it touched from their changes and upserts
+    them into the report. Work per batch follows the batch and its days, not
+    the history; re-running a batch replays the same state version and lands
+    the same changes, so nothing is counted twice.
     """
-    from pyspark import cloudpickle
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    # Ship the per-click function by value, so executors need not have this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     deltas_path = f"{workspace}/kpi_changes"
-    stream = click_and_purchase_stream(spark, clicks_dir, purchases_dir, max_files_per_trigger).withColumn(
-        "report_date", utc_date(F.col("click_timestamp")).cast("string")
-    )
-    changes = stream.select("_kind", "click_id", "channel", "report_date", "purchase_id", "revenue").groupBy(
-        "click_id"
-    ).applyInPandasWithState(
-        _click_kpi_deltas, DELTA_SCHEMA, CLICK_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    clicks = file_stream(spark, clicks_dir, CLICK_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    purchases = file_stream(spark, purchases_dir, PURCHASE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -240,9 +206,7 @@ def daily_kpis(
             if not days:
                 return
             land_batch(batch, deltas_path, batch_id, partition_by=("report_date",))
-            landed = read_partitions(
-                session, deltas_path, with_batch_column(DELTA_SCHEMA), "report_date", days
-            )
+            landed = read_partitions(session, deltas_path, with_batch_column(DELTA_SCHEMA), "report_date", days)
             clicks_n = F.sum("d_clicks").cast("bigint")
             purchases_n = F.sum("d_purchases").cast("bigint")
             rows = landed.groupBy("channel", F.to_date("report_date").alias("report_date")).agg(
@@ -255,7 +219,12 @@ def daily_kpis(
         finally:
             batch.unpersist()
 
-    writer = changes.writeStream.outputMode("append").foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = (
+        kpi_changes(clicks, purchases)
+        .writeStream.outputMode("append")
+        .foreachBatch(process)
+        .option("checkpointLocation", checkpoint)
+    )
     run_available(writer)
     return read_report(spark, report_path).select(
         "channel", "report_date", "total_clicks", "total_purchases", "conversion_rate_percent", "total_revenue"
