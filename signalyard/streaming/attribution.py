@@ -1,20 +1,19 @@
 """Streaming attribution and daily KPIs from two feeds: clicks and purchases.
 
-Both feeds are read as one stream (a union with a row-kind column), so a
-micro-batch may hold clicks, purchases or both, and a purchase may arrive
-before or long after its click. Each micro-batch
-
-1. lands its clicks (partitioned by UTC click day) and purchases under its
-   batch id, replacing any earlier attempt of the same batch;
-2. finds the click days it affects: days of its own clicks, and days of
-   already-landed clicks that its purchases are credited to;
-3. recomputes only those days from everything landed so far and replaces
-   them in the output table.
-
-Because every output day is recomputed from complete inputs, a late
-purchase restates its click's day, a click first reported without
-purchases is replaced once one arrives, and re-running a batch after a
-failure gives the same tables.
+A purchase may arrive before or long after its click, and a click's figures
+depend on how many purchases it has. Rather than rescanning history, both
+jobs turn the feeds into events that Spark's state store can produce
+incrementally: stream-stream joins of clicks with purchases and with the
+de-duplicated purchase click ids. Each micro-batch
+
+1. lands its events under its batch id, partitioned by UTC click day, so a
+   re-run of the batch replaces what a failed attempt wrote;
+2. rebuilds only the click days its events touch, from those days' events;
+3. replaces those days in the output table.
+
+A late purchase therefore restates its click's day, a click first reported
+without purchases is replaced once one arrives, and the work per batch
+follows the batch and its days rather than the length of the history.
 """
 
 from __future__ import annotations
@@ -29,7 +28,8 @@ from signalyard.operators import marketing as mk
 from signalyard.plans.kpi_report import read_report, upsert_report
 from signalyard.streaming.clicks import CLICK_SCHEMA
 from signalyard.sources.upsert import read_partitions
-from signalyard.streaming.common import file_stream, land_batch, read_landed, run_available, with_batch_column
+from signalyard.operators.joins import join_null_safe
+from signalyard.streaming.common import file_stream, land_batch, run_available, with_batch_column
 
 PURCHASE_SCHEMA = StructType(
     [
@@ -54,72 +54,6 @@ ATTRIBUTED_SCHEMA = StructType(
         StructField("report_date", StringType()),
     ]
 )
-_KIND = "_kind"
-
-
-def click_and_purchase_stream(
-    spark: SparkSession, clicks_dir: str, purchases_dir: str, max_files_per_trigger: int | None = 1
-) -> DataFrame:
-    """One stream of both feeds, each row tagged ``click`` or ``purchase``."""
-    clicks = file_stream(spark, clicks_dir, CLICK_SCHEMA, max_files_per_trigger=max_files_per_trigger)
-    purchases = file_stream(spark, purchases_dir, PURCHASE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
-    click_part = clicks.select(
-        F.lit("click").alias(_KIND),
-        *CLICK_SCHEMA.fieldNames(),
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in PURCHASE_SCHEMA.fields if f.name not in ("click_id", "ingested_at")],
-    )
-    purchase_part = purchases.select(
-        F.lit("purchase").alias(_KIND),
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in CLICK_SCHEMA.fields if f.name not in ("click_id", "ingested_at")],
-        *PURCHASE_SCHEMA.fieldNames(),
-    )
-    return click_part.unionByName(purchase_part)
-
-
-class _Landing:
-    """Landed clicks and purchases of one streaming job."""
-
-    def __init__(self, workspace: str):
-        self.clicks_path = f"{workspace}/landed_clicks"
-        self.purchases_path = f"{workspace}/landed_purchases"
-
-    def land(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        clicks = batch.where(F.col(_KIND) == "click").select(
-            *CLICK_SCHEMA.fieldNames(), utc_date(F.col("click_timestamp")).cast("string").alias("report_date")
-        )
-        purchases = batch.where(F.col(_KIND) == "purchase").select(*PURCHASE_SCHEMA.fieldNames())
-        land_batch(clicks, self.clicks_path, batch_id, partition_by=("report_date",))
-        land_batch(purchases, self.purchases_path, batch_id)
-        return clicks, purchases
-
-    def all_clicks(self, spark: SparkSession) -> DataFrame | None:
-        return read_landed(spark, self.clicks_path, LANDED_CLICK_SCHEMA)
-
-    def all_purchases(self, spark: SparkSession) -> DataFrame:
-        landed = read_landed(spark, self.purchases_path, PURCHASE_SCHEMA)
-        return landed if landed is not None else spark.createDataFrame([], PURCHASE_SCHEMA)
-
-    def affected_days(
-        self, spark: SparkSession, new_clicks: DataFrame, new_purchases: DataFrame
-    ) -> tuple[list[str], bool]:
-        """Click days touched by this batch, and whether clicks without a timestamp were touched.
-
-        The list has one entry per day, so it is bounded by the calendar, not by rows.
-        """
-        landed = self.all_clicks(spark)
-        if landed is None:
-            return [], False
-        credited = landed.join(
-            new_purchases.select("click_id").where(F.col("click_id").isNotNull()).distinct(), "click_id", "left_semi"
-        ).select("report_date")
-        days = new_clicks.select("report_date").unionByName(credited).distinct().collect()
-        values = [r[0] for r in days]
-        return sorted(v for v in values if v is not None), any(v is None for v in values)
-
-
-def _days_filter(days: list[str], include_undated: bool):
-    cond = F.col("report_date").isin(days) if days else F.lit(False)
-    return cond | F.col("report_date").isNull() if include_undated else cond
 
 
 DELTA_SCHEMA = StructType(
@@ -231,6 +165,54 @@ def daily_kpis(
     )
 
 
+EVENT_SCHEMA = StructType(list(ATTRIBUTED_SCHEMA.fields) + [StructField("_event", StringType())])
+
+
+def attribution_events(clicks: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Events that together give the attributed rows, from a click and a purchase stream.
+
+    * ``pair``: a click row with one of its purchases (stream-stream inner join);
+    * ``click``: every click row, provisionally without a purchase;
+    * ``matched``: a click row whose id has received its first purchase, which
+      withdraws the provisional rows of that id on that day.
+
+    The attributed rows of a day are its pairs plus the provisional rows of ids
+    never matched. Spark's state store holds the join state, so each event is
+    produced when its second half arrives, in whichever order.
+    """
+    dated = clicks.select(
+        *[F.col(c) for c in mk.CLICK_COLUMNS],
+        utc_date(F.col("click_timestamp")).cast("string").alias("report_date"),
+    )
+    keyed = dated.where(F.col("click_id").isNotNull())
+    credited = purchases.where(F.col("click_id").isNotNull()).select(
+        "click_id", "purchase_id", "revenue", "purchase_timestamp"
+    )
+    none = {f.name: F.lit(None).cast(f.dataType) for f in ATTRIBUTED_SCHEMA.fields}
+
+    def shaped(df: DataFrame, event: str) -> DataFrame:
+        return df.select(
+            *[F.col(f.name) if f.name in df.columns else none[f.name].alias(f.name) for f in ATTRIBUTED_SCHEMA.fields],
+            F.lit(event).alias("_event"),
+        )
+
+    pairs = shaped(keyed.join(credited, "click_id"), "pair")
+    provisional = shaped(dated, "click")
+    first_purchase = credited.select("click_id").dropDuplicates(["click_id"])
+    matched = shaped(keyed.join(first_purchase, "click_id").select("click_id", "report_date"), "matched")
+    return pairs.unionByName(provisional).unionByName(matched)
+
+
+def attributed_rows(events: DataFrame) -> DataFrame:
+    """Attributed rows from landed events: pairs, plus provisional rows of never-matched ids."""
+    pairs = events.where(F.col("_event") == "pair")
+    matched = events.where(F.col("_event") == "matched").select("click_id", "report_date").distinct()
+    provisional = events.where(F.col("_event") == "click")
+    unmatched = join_null_safe(provisional, matched, ["click_id", "report_date"], "left_anti")
+    columns = ATTRIBUTED_SCHEMA.fieldNames()
+    return pairs.select(*columns).unionByName(unmatched.select(*columns))
+
+
 def purchase_attribution(
     spark: SparkSession,
     clicks_dir: str,
@@ -242,26 +224,29 @@ def purchase_attribution(
 ) -> DataFrame:
     """Keep the click-to-purchase attribution current; returns the attributed table.
 
-    The output is partitioned by UTC click day; each batch replaces the days
-    it affects, so provisional rows of clicks without purchases are replaced
-    when a purchase for them arrives.
+    Each micro-batch lands its ``attribution_events`` under its batch id,
+    partitioned by UTC click day, and rebuilds only the days it touched from
+    their events, replacing them in the output table. A click first reported
+    without a purchase is replaced once one arrives; work per batch follows
+    the batch and its days, not the history; re-running a batch lands the
+    same events and rebuilds the same days.
     """
-    landing = _Landing(workspace)
+    events_path = f"{workspace}/attribution_events"
+    clicks = file_stream(spark, clicks_dir, CLICK_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    purchases = file_stream(spark, purchases_dir, PURCHASE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         batch = batch.persist()
         try:
-            new_clicks, new_purchases = landing.land(batch, batch_id)
-            days, undated = landing.affected_days(session, new_clicks, new_purchases)
-            if not days and not undated:
+            days = [r[0] for r in batch.select("report_date").distinct().collect()]
+            if not days:
                 return
-            clicks = landing.all_clicks(session).where(_days_filter(days, undated))
-            attributed = mk.attribute_purchases(clicks, landing.all_purchases(session)).withColumn(
-                "report_date", utc_date(F.col("click_timestamp")).cast("string")
-            )
+            land_batch(batch, events_path, batch_id, partition_by=("report_date",))
+            events = read_partitions(session, events_path, with_batch_column(EVENT_SCHEMA), "report_date", days)
             (
-                attributed.repartition("report_date")
+                attributed_rows(events)
+                .repartition("report_date")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("report_date")
@@ -271,10 +256,10 @@ def purchase_attribution(
             batch.unpersist()
 
     writer = (
-        click_and_purchase_stream(spark, clicks_dir, purchases_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(process)
+        attribution_events(clicks, purchases)
+        .writeStream.outputMode("append")
+        .foreachBatch(process)
         .option("checkpointLocation", checkpoint)
     )
     run_available(writer)
     return spark.read.schema(ATTRIBUTED_SCHEMA).parquet(output_path).drop("report_date")
-
