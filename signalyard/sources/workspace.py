@@ -8,6 +8,7 @@ machine. Each run takes a fresh, uniquely named sub-folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,8 +17,16 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises when none is configured."""
+    """The session's shared checkpoint folder.
+
+    When none is configured, a local-mode session (one machine, so nothing
+    needs to be shared) gets a fresh scratch folder; on a cluster this raises,
+    since a machine-local folder would not survive the loss of that machine.
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="signalyard-")
+        spark.conf.set(CHECKPOINT_CONF, root)
     if not root:
         raise RuntimeError(
             f"no {CHECKPOINT_CONF} configured: set it to a folder shared by the cluster, "
