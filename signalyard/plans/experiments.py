@@ -247,6 +247,39 @@ def experiment_report_by_segment(spark: SparkSession, data_dir: str) -> DataFram
     return ex.experiment_report(_pairs(spark, data_dir, SEGMENT_BY), SEGMENT_BY)
 
 
+_SEGMENT_SUMMARY_SQL = f"""
+summary AS (
+  SELECT experiment_id, segment, arm, COUNT(converted) AS total_users,
+         CAST(COALESCE(SUM(converted), 0) AS BIGINT) AS conversions
+  FROM ab_outcomes GROUP BY experiment_id, segment, arm),
+labelled AS (
+  SELECT s.*, {_half_even_sql('s.conversions', 's.total_users')} AS conversion_rate,
+         COALESCE(p.control_arm, 'A') AS control_arm
+  FROM summary s LEFT JOIN experiment_plans p USING (experiment_id)),
+pairs AS (
+  SELECT t.experiment_id, t.segment, t.control_arm, t.arm AS treatment_arm,
+         c.total_users AS control_users, c.conversions AS control_conversions, c.conversion_rate AS control_rate,
+         t.total_users AS treatment_users, t.conversions AS treatment_conversions,
+         t.conversion_rate AS treatment_rate,
+         CAST(c.conversions AS DOUBLE) / NULLIF(c.total_users, 0) AS pa,
+         CAST(t.conversions AS DOUBLE) / NULLIF(t.total_users, 0) AS pb
+  FROM labelled t JOIN labelled c
+    ON c.experiment_id = t.experiment_id AND c.segment IS NOT DISTINCT FROM t.segment AND c.arm = c.control_arm
+  WHERE t.arm <> t.control_arm)"""
+
+EXPERIMENT_REPORT_BY_SEGMENT_SQL = f"""
+WITH {_SEGMENT_SUMMARY_SQL}
+SELECT experiment_id, segment, control_arm, treatment_arm, control_users, control_conversions, control_rate,
+       treatment_users, treatment_conversions, treatment_rate,
+       treatment_rate / NULLIF(control_rate, 0) - 1 AS relative_improvement,
+       {_Z} AS z_score, 1 - {_phi_sql(_Z)} AS p_value, 1 - {_phi_sql(_Z)} < 0.05 AS significant,
+       pb - pa - {_MARGIN} AS ci_low, pb - pa + {_MARGIN} AS ci_high,
+       (pb - pa) * 100 AS absolute_lift_points, (pb / NULLIF(pa, 0) - 1) * 100 AS relative_lift_percent,
+       {_H} AS effect_size_h, {_power_sql('control_users')} AS power, {_MIN_GRID} AS min_sample_size
+FROM pairs
+"""
+
+
 def write_experiment_report(spark: SparkSession, data_dir: str, report_path: str) -> DataFrame:
     """Compute the experiment report and store it as a Parquet table; returns the stored table."""
     experiment_report(spark, data_dir).write.mode("overwrite").parquet(report_path)

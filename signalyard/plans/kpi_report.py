@@ -347,3 +347,5 @@ j AS (SELECT COALESCE(p.channel, n.channel) AS channel, COALESCE(p.report_date,
       FROM p FULL OUTER JOIN n ON p.channel IS NOT DISTINCT FROM n.channel AND p.report_date = n.report_date)
 SELECT * FROM j WHERE status IS NOT NULL
 """
+
+LOAD_CAMPAIGN_TABLES_SQL = "SELECT click_id, campaign_id, channel, user_id, click_timestamp FROM campaign_clicks"

@@ -276,5 +276,16 @@ def approx_top_names_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return nm.approx_top_names_by_year(silver(spark, data_dir))
 
 
+# The top names are computed from exact totals, ties broken by name, so SQL can state them.
+APPROX_TOP_NAMES_BY_YEAR_SQL = f"""
+WITH {_SILVER_SQL},
+n AS (SELECT year, sex, first_name, SUM(count) AS total FROM s GROUP BY ALL),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY year, sex ORDER BY total DESC, first_name ASC NULLS FIRST) AS k
+      FROM n)
+SELECT year, sex, CAST(k AS INTEGER) AS approx_rank, first_name, CAST(total AS DOUBLE) AS estimated_births
+FROM r WHERE k <= 10
+"""
+
+
 def approx_unique_names_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return nm.approx_unique_names_by_year(silver(spark, data_dir))
