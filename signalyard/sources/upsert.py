@@ -96,13 +96,12 @@ def upsert_partitions(
         raise ValueError(f"partition column {partition_col!r} must be part of the key {keys}")
     ensure_checkpoint_dir(spark)
     columns = [f.name for f in schema.fields]
-    updates = updates.select(*columns)
+    # Materialise the updates once: the key check, the partition list and the
+    # merge all read them, and none of them should recompute the source.
+    updates = updates.select(*columns).checkpoint(eager=True)
     if check_unique:
         assert_unique_keys(updates, keys)
     create_if_missing(spark, path, schema, partition_col)
-
-    # Cut the lineage first: the partition list and the merge both use it.
-    updates = updates.checkpoint(eager=True)
     # One row per touched partition: bounded by the number of partitions, not by rows.
     touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
     if not touched:
