@@ -17,7 +17,15 @@ from pyspark.sql.window import Window
 from signalyard.functions.dates import utc_date, utc_hour_start
 from signalyard.operators.joins import join_null_safe
 from signalyard.sources.upsert import upsert_partitions
-from signalyard.streaming.common import file_stream, land_batch, read_landed, run_available
+from signalyard.sources.upsert import read_partitions
+from signalyard.streaming.common import (
+    BATCH_COLUMN,
+    file_stream,
+    land_batch,
+    read_landed,
+    run_available,
+    with_batch_column,
+)
 
 CLICK_SCHEMA = StructType(
     [
@@ -107,15 +115,15 @@ def dedup_clicks(
         if oldest is None:
             return
         candidates = earliest_per_click(batch)
-        seen = read_landed(session, output_path, landed_schema, before_batch=batch_id)
-        if seen is not None:
-            horizon = oldest - redelivery_window
-            # A day of slack keeps the partition filter safe in any local time zone.
-            first_day = (horizon - dt.timedelta(days=1)).date().isoformat()
-            recent = seen.where(F.col("arrival_date") >= first_day).where(
-                F.col("ingested_at") >= F.lit(horizon)
-            )
-            candidates = join_null_safe(candidates, recent.select("click_id"), ["click_id"], "left_anti")
+        newest = batch.agg(F.max("ingested_at")).first()[0]
+        horizon = oldest - redelivery_window
+        # Only the arrival days inside the window are listed and read; a day of
+        # slack on each side keeps this safe in any local time zone.
+        first_day = (horizon - dt.timedelta(days=1)).date()
+        days = [(first_day + dt.timedelta(days=i)).isoformat() for i in range((newest.date() - first_day).days + 2)]
+        seen = read_partitions(session, output_path, with_batch_column(landed_schema), "arrival_date", days)
+        recent = seen.where(F.col(BATCH_COLUMN) < batch_id).where(F.col("ingested_at") >= F.lit(horizon))
+        candidates = join_null_safe(candidates, recent.select("click_id"), ["click_id"], "left_anti")
         kept = candidates.withColumn("arrival_date", utc_date(F.col("ingested_at")).cast("string"))
         land_batch(kept, output_path, batch_id, partition_by=("arrival_date",))
 

@@ -11,7 +11,8 @@ from signalyard.operators import quality as qa
 from signalyard.operators.joins import join_null_safe
 from signalyard.sources.tables import read_table
 from signalyard.sources.upsert import upsert_partitions
-from signalyard.streaming.common import BATCH_COLUMN, file_stream, land_batch, read_landed, run_available
+from signalyard.sources.upsert import read_partitions
+from signalyard.streaming.common import BATCH_COLUMN, file_stream, land_batch, run_available, with_batch_column
 
 NAME_SCHEMA = StructType(
     [
@@ -105,12 +106,13 @@ def yearly_stats(
             years = sorted(r[0] for r in rows.select("year").distinct().collect())
             if not years:
                 return
-            earlier = read_landed(session, silver_path, landed_schema, before_batch=batch_id)
-            if earlier is not None:
-                earlier = earlier.where(F.col("year").isin(years)).select(*NAME_COLUMNS)
-                rows = join_null_safe(rows, earlier, NAME_COLUMNS, "left_anti")
+            landed = with_batch_column(landed_schema)
+            earlier = read_partitions(session, silver_path, landed, "year", years).where(
+                F.col(BATCH_COLUMN) < batch_id
+            )
+            rows = join_null_safe(rows, earlier.select(*NAME_COLUMNS), NAME_COLUMNS, "left_anti")
             land_batch(rows, silver_path, batch_id, partition_by=("year",))
-            silver = read_landed(session, silver_path, landed_schema).where(F.col("year").isin(years))
+            silver = read_partitions(session, silver_path, landed, "year", years)
             stats = nm.yearly_name_stats(silver.drop(BATCH_COLUMN))
             upsert_partitions(session, stats, stats_path, ["year", "sex"], "year", STATS_SCHEMA)
         finally:
