@@ -135,3 +135,34 @@ def test_no_python_evaluation_in_plans(spark):
     pairs = ex.pair_with_control(ex.arm_summary(outcomes(spark, {"A": (10, 100), "B": (12, 100)})), None)
     plan = ex.experiment_report(pairs)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "ArrowEval" not in plan
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_required_sample_size_on_real_pairs_by_search(spark, request, which):
+    from signalyard.plans import experiments as pe
+
+    data = request.getfixturevalue(which)
+    pairs = {(r.experiment_id, r.treatment_arm): r for r in pe.pair_with_control(spark, data).collect()}
+    plans = {r.experiment_id: r for r in spark.read.parquet(f"{data}/experiment_plans.parquet").collect()}
+    for row in pe.required_sample_size(spark, data).collect():
+        pair = pairs[(row.experiment_id, row.treatment_arm)]
+        plan = plans.get(row.experiment_id)
+        alpha, target = (plan.alpha, plan.target_power) if plan else (0.05, 0.8)
+        assert (row.alpha, row.target_power) == (alpha, target)
+        if pair.control_users == 0 or pair.treatment_users == 0:
+            assert row.required_n is None
+            continue
+        pa = pair.control_conversions / pair.control_users
+        pb = pair.treatment_conversions / pair.treatment_users
+        h = 2 * math.asin(math.sqrt(pb)) - 2 * math.asin(math.sqrt(pa))
+        if h <= 0:
+            assert row.required_n is None
+            continue
+        z_alpha = NormalDist().inv_cdf(1 - alpha)
+        x = 2 * ((z_alpha + NormalDist().inv_cdf(target)) / h) ** 2
+        # Search outwards from the closed form for the smallest n reaching the target.
+        n = max(2, math.ceil(x) - 3)
+        while NormalDist().cdf(h * math.sqrt(n / 2) - z_alpha) < target:
+            n += 1
+        assert row.required_n == n, (row.experiment_id, row.treatment_arm)
+        assert row.current_n == pair.control_users
