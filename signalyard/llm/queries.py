@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.llm.packing import pack_documents
+from signalyard.llm.simhash import near_duplicates
 from signalyard.llm.token_files import read_token_files, write_token_files
 from signalyard.llm.url_rules import UrlRule, judge_urls
 from signalyard.sources.tables import read_input
@@ -51,3 +52,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every crawled page by its URL."""
     return judge_urls(read_input(spark, data_dir, "pages"), URL_RULES)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document and the group of near copies it belongs to."""
+    return near_duplicates(read_input(spark, data_dir, "documents"), shingle_words=4, radius=4)

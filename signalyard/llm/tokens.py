@@ -29,7 +29,7 @@ class Encoder:
     each); a full cache starts again empty.
     """
 
-    def __init__(self, path: str, cache_pieces: int = 1_000_000):
+    def __init__(self, path: str, cache_pieces: int = 2_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
