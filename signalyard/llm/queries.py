@@ -7,7 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalyard.llm.contamination import find_contamination
+from signalyard.llm.language import learn_trigrams, predict_languages
+from signalyard.llm.lines import remove_repeated_lines
 from signalyard.llm.packing import pack_documents
+from signalyard.llm.quality import score_documents
 from signalyard.llm.simhash import near_duplicates
 from signalyard.llm.token_files import read_token_files, write_token_files
 from signalyard.llm.url_rules import UrlRule, judge_urls
@@ -57,3 +61,27 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and the group of near copies it belongs to."""
     return near_duplicates(read_input(spark, data_dir, "documents"), shingle_words=4, radius=4)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language; a third of the documents is held out from learning."""
+    docs = read_input(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(True))
+    predicted = predict_languages(docs, learn_trigrams(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that a document is of low quality or toxic, and whether to keep it."""
+    docs, labels = (read_input(spark, data_dir, t) for t in ("documents", "labels"))
+    return score_documents(docs, labels, host="source", path="lang")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold most of a benchmark item, in whatever order."""
+    return find_contamination(*[read_input(spark, data_dir, t) for t in ("documents", "benchmark")])
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents with lines that repeat an earlier line, or nearly do, taken out."""
+    return remove_repeated_lines(read_input(spark, data_dir, "documents"))

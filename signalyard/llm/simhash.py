@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from signalyard.llm.bk_trees import link_within
 from signalyard.llm.components import connected_components
+from signalyard.llm.grouped import whole_groups
 from signalyard.sources.workspace import ensure_checkpoint_dir
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -101,18 +102,9 @@ def link_fingerprints(distinct: DataFrame, radius: int = 4, tree_size: int = 1 <
             [pa.array(values[linked]), pa.array(values[first[linked]])], names=["a", "b"]
         )
 
-    def search(batches: Iterator[pa.RecordBatch], rows: int = 1 << 18) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, ...]] = []
-        for batch in batches:
-            held.append(tuple(c.to_numpy(zero_copy_only=False) for c in batch.columns))
-            if sum(len(h[0]) for h in held) >= rows:
-                columns = [np.concatenate(c) for c in zip(*held)]
-                whole = int(np.searchsorted(columns[0], columns[0][-1]))  # the last shard may go on
-                held = [tuple(c[whole:] for c in columns)]
-                if whole:
-                    yield links(*[c[:whole] for c in columns])
-        if held:
-            yield links(*[np.concatenate(c) for c in zip(*held)])
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shards in whole_groups(batches):
+            yield links(*[c.to_numpy() for c in shards.columns])
 
     return placed.mapInArrow(search, "a long, b long")
 
