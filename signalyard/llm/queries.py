@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from signalyard.llm.contamination import find_contamination
 from signalyard.llm.language import learn_trigrams, predict_languages
 from signalyard.llm.lines import remove_repeated_lines
+from signalyard.llm.neighbours import nearest_vectors
 from signalyard.llm.packing import pack_documents
 from signalyard.llm.quality import score_documents
 from signalyard.llm.simhash import near_duplicates
@@ -85,3 +86,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents with lines that repeat an earlier line, or nearly do, taken out."""
     return remove_repeated_lines(read_input(spark, data_dir, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return nearest_vectors(read_input(spark, data_dir, "embeddings"), every=20, k=20)
