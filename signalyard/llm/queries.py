@@ -13,6 +13,7 @@ from signalyard.llm.lines import remove_repeated_lines
 from signalyard.llm.neighbours import nearest_vectors
 from signalyard.llm.packing import pack_documents
 from signalyard.llm.quality import score_documents
+from signalyard.llm.repeats import find_repeats
 from signalyard.llm.simhash import near_duplicates
 from signalyard.llm.token_files import read_token_files, write_token_files
 from signalyard.llm.url_rules import UrlRule, judge_urls
@@ -91,3 +92,15 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     return nearest_vectors(read_input(spark, data_dir, "embeddings"), every=20, k=20)
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats 50 bytes or more of earlier ones, and a digest of the rest."""
+    found = find_repeats(read_input(spark, data_dir, "documents"), length=50)
+    return found.select(
+        "doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"]).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
