@@ -18,7 +18,7 @@ from signalyard.sources.workspace import ensure_checkpoint_dir
 
 TERM = r"[\p{L}]+|[^\p{L}\p{N}\s]+"
 TARGETS = ("low_quality", "toxic")
-HASHED = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 18, binary=True)
+HASHED = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 16, binary=True)
 
 
 def with_terms(docs: DataFrame) -> DataFrame:
@@ -50,10 +50,10 @@ def learn_evidence(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(labelled_rows)
     )
-    rows = with_terms(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")).checkpoint()
+    rows = with_terms(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")).checkpoint().coalesce(4)
     shares = rows.agg(*[F.avg(t) for t in TARGETS]).first()
     return [
-        LogisticRegression(labelCol=t, regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=50).fit(rows)
+        LogisticRegression(labelCol=t, regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=25).fit(rows)
         if share and share < 1
         else None
         for t, share in zip(TARGETS, shares)
