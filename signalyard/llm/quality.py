@@ -18,7 +18,7 @@ from signalyard.sources.workspace import ensure_checkpoint_dir
 
 TERM = r"[\p{L}]+|[^\p{L}\p{N}\s]+"
 TARGETS = ("low_quality", "toxic")
-HASHED = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 16, binary=True)
+HASHED_TERMS = 1 << 16
 
 
 def with_terms(docs: DataFrame) -> DataFrame:
@@ -31,7 +31,8 @@ def with_terms(docs: DataFrame) -> DataFrame:
     distinct = found.withColumn("n_terms", F.size("terms")).withColumn("terms", F.array_distinct("terms"))
     share = F.floor(F.size("terms") * 10 / F.greatest("n_terms", F.lit(1)))
     repeats = F.concat_ws(" ", F.lit("repeats"), share, F.floor(F.log10(F.col("n_terms") + 1)))
-    return HASHED.transform(distinct.withColumn("terms", F.array_append("terms", repeats))).drop("text", "terms", "n_terms")
+    hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True)
+    return hashed.transform(distinct.withColumn("terms", F.array_append("terms", repeats))).drop("text", "terms", "n_terms")
 
 
 def learn_evidence(
