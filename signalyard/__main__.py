@@ -97,7 +97,8 @@ def main(argv: list[str] | None = None) -> int:
         elif args.command == "backfill-report":
             days = kpi_report.backfill_daily_report(spark, clicks, purchases, args.report, args.start, args.end)
         else:
-            cutoff = dt.datetime.fromisoformat(args.cutoff).replace(tzinfo=dt.timezone.utc)
+            cutoff = dt.datetime.fromisoformat(args.cutoff)
+            cutoff = cutoff.astimezone(dt.timezone.utc) if cutoff.tzinfo else cutoff.replace(tzinfo=dt.timezone.utc)
             days = kpi_report.restate_late_purchases(spark, clicks, purchases, args.report, cutoff)
         print(f"rewrote {len(days)} report day(s)")
     elif args.command == "name-pipeline":

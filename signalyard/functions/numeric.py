@@ -12,8 +12,12 @@ def safe_ratio(numerator: Column, denominator: Column) -> Column:
 
 
 def percent_half_up(numerator: Column, denominator: Column, scale: int = 2) -> Column:
-    """``numerator / denominator * 100`` rounded half-up, NULL at a zero denominator."""
-    return F.round(F.try_divide(numerator, denominator) * F.lit(100), scale)
+    """``numerator / denominator * 100`` of two counts rounded half-up, NULL at a zero denominator.
+
+    Divides decimals, so that exact halves such as 29 of 800 (3.625) round up.
+    """
+    hundredfold = numerator.cast("decimal(20,0)") * F.lit(100).cast("decimal(3,0)")
+    return F.round(F.try_divide(hundredfold, denominator.cast("decimal(20,0)")), scale).cast("double")
 
 
 def ratio_half_even(numerator: Column, denominator: Column, scale: int = 4) -> Column:

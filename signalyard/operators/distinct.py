@@ -1,13 +1,7 @@
-"""Approximate distinct counts with a relative error bound that holds for every group.
+"""Approximate distinct counts: one fixed-size sketch per group.
 
-HyperLogLog++ (``approx_count_distinct``) keeps a fixed-size, mergeable
-sketch per group, so the shuffle carries sketches instead of every distinct
-value. Its relative error is stated as a standard deviation, which is
-reliable for large counts; for a handful of values an error of one is
-already several percent. Groups whose estimate falls below
-``exact_below`` are therefore recounted exactly. Those groups hold few
-distinct values by definition, so the exact pass is cheap however large
-the input.
+The shuffle carries HyperLogLog sketches instead of every distinct value, so
+groups of any size cost the same, and small groups are counted almost exactly.
 """
 
 from __future__ import annotations
@@ -15,27 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.operators.joins import join_null_safe
+SKETCH_SIZE = 14  # log2 of the sketch's registers: about 0.8% standard error
 
-DEFAULT_RELATIVE_SD = 0.01
-DEFAULT_EXACT_BELOW = 1000
 
-
-def approx_distinct_by(
-    df: DataFrame,
-    keys: list[str],
-    value: str,
-    alias: str,
-    relative_sd: float = DEFAULT_RELATIVE_SD,
-    exact_below: int = DEFAULT_EXACT_BELOW,
-) -> DataFrame:
+def approx_distinct_by(df: DataFrame, keys: list[str], value: str, alias: str, sketch_size: int = SKETCH_SIZE) -> DataFrame:
     """Estimated number of distinct non-NULL ``value`` per ``keys`` group, as a double."""
-    estimate = df.groupBy(*keys).agg(F.approx_count_distinct(value, relative_sd).alias("_estimate"))
-    small = estimate.where(F.col("_estimate") < exact_below).select(*keys)
-    exact = (
-        join_null_safe(df.select(*keys, value), small, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct(value).alias("_exact"))
-    )
-    combined = join_null_safe(estimate, exact, keys, "left")
-    return combined.select(*keys, F.coalesce(F.col("_exact"), F.col("_estimate")).cast("double").alias(alias))
+    # Sketches skip empty strings, so every value gets a character in front.
+    counted = F.concat(F.lit("="), F.col(value).cast("string"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(counted, sketch_size))
+    return df.groupBy(*keys).agg(estimate.cast("double").alias(alias))

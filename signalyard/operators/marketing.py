@@ -130,13 +130,13 @@ def unique_users_by_campaign(clicks: DataFrame) -> DataFrame:
     return clicks.groupBy("campaign_id").agg(F.count_distinct("user_id").alias("unique_users"))
 
 
-def approx_unique_users_by_campaign(clicks: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def approx_unique_users_by_campaign(clicks: DataFrame) -> DataFrame:
     """Distinct visitors per campaign, estimated within a relative error bound.
 
     Sketches merge across partitions, so the estimate does not depend on
     row order, and a hot visitor costs nothing extra (see ``distinct``).
     """
-    return approx_distinct_by(clicks, ["campaign_id"], "user_id", "approx_unique_users", relative_sd)
+    return approx_distinct_by(clicks, ["campaign_id"], "user_id", "approx_unique_users")
 
 
 def clicks_on_date(clicks: DataFrame, day: str | dt.date) -> DataFrame:

@@ -315,6 +315,6 @@ def approx_top_names_by_year(silver: DataFrame, n: int = TOP_N) -> DataFrame:
     )
 
 
-def approx_unique_names_by_year(silver: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def approx_unique_names_by_year(silver: DataFrame) -> DataFrame:
     """Distinct non-NULL names per ``(year, sex)``, estimated within a relative error bound."""
-    return approx_distinct_by(silver, ["year", "sex"], "first_name", "approx_unique_names", relative_sd)
+    return approx_distinct_by(silver, ["year", "sex"], "first_name", "approx_unique_names")

@@ -80,23 +80,24 @@ def _write(df: DataFrame, name: str, mode: str, partition_by: list[str] | None =
 def merged_columns(df: DataFrame, old: StructType | None) -> DataFrame:
     """Align ``df`` to an older schema: old columns first (NULL when missing), new ones after.
 
-    A column present in both with a different type raises ``TypeError``.
+    Names match whatever their case, as in Spark, and keep the older spelling. A
+    column present in both with a different type raises ``TypeError``.
     """
     if old is None:
         return df
-    new_types = {f.name: f.dataType for f in df.schema.fields}
+    new_types = {f.name.lower(): f.dataType for f in df.schema.fields}
     for field in old.fields:
-        if field.name in new_types and new_types[field.name] != field.dataType:
+        if new_types.get(field.name.lower(), field.dataType) != field.dataType:
             raise TypeError(
                 f"column {field.name!r} is {field.dataType.simpleString()} in the table "
-                f"but {new_types[field.name].simpleString()} in the new rows"
+                f"but {new_types[field.name.lower()].simpleString()} in the new rows"
             )
-    old_names = [f.name for f in old.fields]
+    old_names = [f.name.lower() for f in old.fields]
     columns = [
-        F.col(f"`{f.name}`") if f.name in new_types else F.lit(None).cast(f.dataType).alias(f.name)
+        F.col(f"`{f.name}`").alias(f.name) if f.name.lower() in new_types else F.lit(None).cast(f.dataType).alias(f.name)
         for f in old.fields
     ]
-    columns += [F.col(f"`{name}`") for name in df.columns if name not in old_names]
+    columns += [F.col(f"`{name}`") for name in df.columns if name.lower() not in old_names]
     return df.select(*columns)
 
 

@@ -7,10 +7,10 @@ update (null-safely, so a NULL channel replaces a NULL channel), add the
 updates, and replace just those partitions with Spark's dynamic partition
 overwrite. Other partitions are never touched.
 
-The merged rows are checkpointed to the shared checkpoint folder before the
-write, so the write does not read the partitions it is replacing, and a
-lost executor during the write recomputes from the checkpoint rather than
-from a half-replaced table. The operation is idempotent (running it twice
+The merged rows are staged in the shared checkpoint folder before the write,
+so the write does not read the partitions it is replacing, and a lost executor
+during the write recomputes from the staged rows rather than from a
+half-replaced table. Staged rows are deleted afterwards. The operation is idempotent (running it twice
 gives the same table) but not atomic across partitions, and assumes one
 writer at a time.
 """
@@ -19,11 +19,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from signalyard.operators.joins import join_null_safe
 from signalyard.sources.tables import table_exists
-from signalyard.sources.workspace import ensure_checkpoint_dir
+from signalyard.sources.workspace import staged
 
 
 def replace_matching(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
@@ -46,30 +46,28 @@ def assert_unique_keys(df: DataFrame, keys: list[str], what: str = "source") ->
         raise ValueError(f"{what} rows repeat the key {values}")
 
 
-# Characters Spark escapes as %XX in partition directory names.
-_ESCAPED = set('"#%\'*/:=?\\{[]^') | {chr(c) for c in range(0x20)} | {"\x7f"}
-DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-def partition_dir(path: str, column: str, value) -> str:
-    """Directory holding the rows of ``column = value`` in a table partitioned by ``column``."""
-    if value is None:
-        text = DEFAULT_PARTITION
-    else:
-        raw = value.isoformat() if hasattr(value, "isoformat") else str(value)
-        text = "".join(f"%{ord(ch):02X}" if ch in _ESCAPED else ch for ch in raw)
-    return f"{path.rstrip('/')}/{column}={text}"
-
-
 def read_partitions(
     spark: SparkSession, path: str, schema: StructType, partition_col: str, values: list
 ) -> DataFrame:
-    """Rows of the listed partitions only; other partitions are not even listed."""
-    dirs = [d for d in (partition_dir(path, partition_col, v) for v in values) if table_exists(spark, d)]
-    if not dirs:
+    """Rows of the listed partitions only; Spark prunes the others. None stands for NULL."""
+    if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
-    frame = spark.read.schema(schema).option("basePath", path).parquet(*dirs)
-    return frame.select(*[f"`{c}`" for c in schema.fieldNames()])
+    column = F.col(f"`{partition_col}`")
+    wanted = column.isin([v for v in values if v is not None])
+    if None in values:
+        wanted = F.coalesce(wanted, F.lit(True)) if len(values) > 1 else column.isNull()
+    return spark.read.schema(schema).parquet(path).select(*[f"`{c}`" for c in schema.fieldNames()]).where(wanted)
+
+
+def replace_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
+    """Overwrite the partitions that ``rows`` has, a large one with several tasks and files."""
+    (
+        rows.hint("rebalance", partition_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
 
 
 def create_if_missing(spark: SparkSession, path: str, schema: StructType, partition_col: str) -> None:
@@ -94,25 +92,19 @@ def upsert_partitions(
     """
     if partition_col not in keys:
         raise ValueError(f"partition column {partition_col!r} must be part of the key {keys}")
-    ensure_checkpoint_dir(spark)
-    columns = [f.name for f in schema.fields]
-    # Materialise the updates once: the key check, the partition list and the
-    # merge all read them, and none of them should recompute the source.
-    updates = updates.select(*columns).checkpoint(eager=True)
-    if check_unique:
-        assert_unique_keys(updates, keys)
-    create_if_missing(spark, path, schema, partition_col)
-    # One row per touched partition: bounded by the number of partitions, not by rows.
-    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    if not touched:
-        return []
-    target = read_partitions(spark, path, schema, partition_col, touched)
-    merged = replace_matching(target, updates, keys).checkpoint(eager=True)
-    (
-        merged.repartition(partition_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-    return sorted(touched)
+    updates = updates.select(*[f.name for f in schema.fields])
+    if isinstance(schema[partition_col].dataType, StringType):
+        # Spark stores an empty partition value as NULL, so it is one key with NULL.
+        updates = updates.withColumn(partition_col, F.nullif(F.col(partition_col), F.lit("")))
+    # Staged once: the key check, the partition list and the merge all read the updates.
+    with staged(updates, "upsert") as updates:
+        if check_unique:
+            assert_unique_keys(updates, keys)
+        create_if_missing(spark, path, schema, partition_col)
+        # One row per touched partition: bounded by the number of partitions, not by rows.
+        touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
+        if touched:
+            target = read_partitions(spark, path, schema, partition_col, touched)
+            with staged(replace_matching(target, updates, keys), "upsert") as merged:
+                replace_partitions(merged, path, partition_col)
+    return sorted(touched, key=lambda v: (v is not None, v))

@@ -8,10 +8,12 @@ machine. Each run takes a fresh, uniquely named sub-folder.
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -23,10 +25,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     needs to be shared) gets a fresh scratch folder; on a cluster this raises,
     since a machine-local folder would not survive the loss of that machine.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="signalyard-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
+    if not root and (context.master == "local" or context.master.startswith("local[")):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="signalyard-"))
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"no {CHECKPOINT_CONF} configured: set it to a folder shared by the cluster, "
@@ -48,6 +51,19 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/signalyard/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextlib.contextmanager
+def staged(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """The rows of ``df`` written to a run folder of their own, which goes when the block ends."""
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        fs, folder = _fs_and_path(spark, path)
+        fs.delete(folder, True)
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

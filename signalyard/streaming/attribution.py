@@ -27,7 +27,7 @@ from signalyard.functions.numeric import percent_half_up
 from signalyard.operators import marketing as mk
 from signalyard.plans.kpi_report import read_report, upsert_report
 from signalyard.streaming.clicks import CLICK_SCHEMA
-from signalyard.sources.upsert import read_partitions
+from signalyard.sources.upsert import read_partitions, replace_partitions
 from signalyard.operators.joins import join_null_safe
 from signalyard.streaming.common import file_stream, land_batch, run_available, with_batch_column
 
@@ -117,7 +117,7 @@ def daily_kpis(
     workspace: str,
     report_path: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep the daily channel KPI table current from the two feeds; returns the report table.
 
@@ -220,7 +220,7 @@ def purchase_attribution(
     workspace: str,
     output_path: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep the click-to-purchase attribution current; returns the attributed table.
 
@@ -244,14 +244,7 @@ def purchase_attribution(
                 return
             land_batch(batch, events_path, batch_id, partition_by=("report_date",))
             events = read_partitions(session, events_path, with_batch_column(EVENT_SCHEMA), "report_date", days)
-            (
-                attributed_rows(events)
-                .repartition("report_date")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("report_date")
-                .parquet(output_path)
-            )
+            replace_partitions(attributed_rows(events), output_path, "report_date")
         finally:
             batch.unpersist()
 

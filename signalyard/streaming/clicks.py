@@ -11,21 +11,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 from pyspark.sql.window import Window
 
 from signalyard.functions.dates import utc_date, utc_hour_start
 from signalyard.operators.joins import join_null_safe
-from signalyard.sources.upsert import upsert_partitions
-from signalyard.sources.upsert import read_partitions
-from signalyard.streaming.common import (
-    BATCH_COLUMN,
-    file_stream,
-    land_batch,
-    read_landed,
-    run_available,
-    with_batch_column,
-)
+from signalyard.sources.tables import read_table
+from signalyard.sources.upsert import create_if_missing, read_partitions, replace_partitions, upsert_partitions
+from signalyard.sources.workspace import staged
+from signalyard.streaming.common import file_stream, run_available
 
 CLICK_SCHEMA = StructType(
     [
@@ -51,7 +45,7 @@ HOURLY_SCHEMA = StructType(
 DEFAULT_REDELIVERY_WINDOW = dt.timedelta(days=3)
 
 
-def click_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def click_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return file_stream(spark, landing_dir, CLICK_SCHEMA, max_files_per_trigger=max_files_per_trigger)
 
 
@@ -60,7 +54,7 @@ def ingest_clicks(
     landing_dir: str,
     bronze_path: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Land every arriving click row once in a bronze Parquet table; returns the bronze table.
 
@@ -79,14 +73,14 @@ def ingest_clicks(
     return spark.read.schema(CLICK_SCHEMA).parquet(bronze_path)
 
 
-def earliest_per_click(batch: DataFrame) -> DataFrame:
+def earliest_per_click(batch: DataFrame, then: tuple[str, ...] = ()) -> DataFrame:
     """The earliest-arriving row of each click id in a batch of rows.
 
     Rows arriving at the same instant are normally identical; if they are
     not, the smallest by campaign, channel, visitor and event time is kept,
-    so the choice never depends on partitioning.
+    so the choice never depends on partitioning. Columns in ``then`` decide between equal rows.
     """
-    tie_break = [F.col(c).asc_nulls_first() for c in ("campaign_id", "channel", "user_id", "click_timestamp")]
+    tie_break = [F.col(c).asc_nulls_first() for c in ("campaign_id", "channel", "user_id", "click_timestamp", *then)]
     first = Window.partitionBy("click_id").orderBy(F.col("ingested_at").asc(), *tie_break)
     return batch.withColumn("_arrival", F.row_number().over(first)).where(F.col("_arrival") == 1).drop("_arrival")
 
@@ -97,35 +91,48 @@ def dedup_clicks(
     output_path: str,
     checkpoint: str,
     redelivery_window: dt.timedelta = DEFAULT_REDELIVERY_WINDOW,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep the first arrival of each click id; drop later deliveries within ``redelivery_window``.
 
-    Each micro-batch is reduced to its earliest row per click id, then
-    anti-joined with the ids already kept. Kept rows are stored partitioned
-    by arrival day, and the lookup reads only the days inside the
-    redelivery window, so the state consulted is bounded by arrival time,
-    not by the size of the history. Returns the deduplicated table.
+    Each micro-batch is reduced to its earliest row per click id and compared
+    with the rows kept so far, so the earliest arrival wins whatever the order
+    of files. Kept rows are stored by arrival day; the lookup reads only days
+    within the redelivery window, and only days that change are rewritten.
+    Running a batch again changes nothing. Returns the deduplicated table.
     """
-    landed_schema = StructType(list(CLICK_SCHEMA.fields) + [StructField("arrival_date", StringType())])
+    kept_schema = StructType(
+        list(CLICK_SCHEMA.fields) + [StructField("superseded", BooleanType()), StructField("arrival_date", StringType())]
+    )
+    create_if_missing(spark, output_path, kept_schema, "arrival_date")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        oldest = batch.agg(F.min("ingested_at")).first()[0]
+        oldest, newest = batch.agg(F.min("ingested_at"), F.max("ingested_at")).first()
         if oldest is None:
             return
-        candidates = earliest_per_click(batch)
-        newest = batch.agg(F.max("ingested_at")).first()[0]
-        horizon = oldest - redelivery_window
-        # Only the arrival days inside the window are listed and read; a day of
-        # slack on each side keeps this safe in any local time zone.
-        first_day = (horizon - dt.timedelta(days=1)).date()
-        days = [(first_day + dt.timedelta(days=i)).isoformat() for i in range((newest.date() - first_day).days + 2)]
-        seen = read_partitions(session, output_path, with_batch_column(landed_schema), "arrival_date", days)
-        recent = seen.where(F.col(BATCH_COLUMN) < batch_id).where(F.col("ingested_at") >= F.lit(horizon))
-        candidates = join_null_safe(candidates, recent.select("click_id"), ["click_id"], "left_anti")
-        kept = candidates.withColumn("arrival_date", utc_date(F.col("ingested_at")).cast("string"))
-        land_batch(kept, output_path, batch_id, partition_by=("arrival_date",))
+        # A day of slack on each side keeps this safe in any local time zone.
+        first_day = (oldest - redelivery_window - dt.timedelta(days=1)).date()
+        last_day = (newest + redelivery_window + dt.timedelta(days=1)).date()
+        days = [(first_day + dt.timedelta(days=i)).isoformat() for i in range((last_day - first_day).days + 1)]
+        stored = read_partitions(batch.sparkSession, output_path, kept_schema, "arrival_date", days)
+        arrived = batch.select(*CLICK_COLUMNS, F.lit(False).alias("superseded")).withColumn(
+            "arrival_date", utc_date(F.col("ingested_at")).cast("string")
+        )
+        with staged(earliest_per_click(arrived), "dedup") as candidates:
+            ids = candidates.select("click_id").distinct()
+            rivals = join_null_safe(stored.where("not superseded"), ids, ["click_id"], "left_semi")
+            marked = rivals.withColumn("new", F.lit(False)).unionByName(candidates.withColumn("new", F.lit(True)))
+            with staged(earliest_per_click(marked, then=("new",)), "dedup") as winners:
+                won = winners.where("new").drop("new")
+                lost = join_null_safe(rivals, won.select("click_id"), ["click_id"], "left_semi")
+                # At most one row per day of the window.
+                changed = [r[0] for r in won.select("arrival_date").union(lost.select("arrival_date")).distinct().collect()]
+                # A row that lost its place stays, marked, so that no day runs empty and keeps its old file.
+                rest = join_null_safe(stored, won.select("click_id"), ["click_id"], "left_anti")
+                late = join_null_safe(stored, won.select("click_id"), ["click_id"], "left_semi").withColumn("superseded", F.lit(True))
+                now = rest.unionByName(late).unionByName(won).where(F.col("arrival_date").isin(changed))
+                with staged(now, "dedup") as rows:
+                    replace_partitions(rows, output_path, "arrival_date")
 
     writer = (
         click_stream(spark, landing_dir, max_files_per_trigger)
@@ -133,7 +140,7 @@ def dedup_clicks(
         .option("checkpointLocation", checkpoint)
     )
     run_available(writer)
-    return read_landed(spark, output_path, landed_schema).select(*CLICK_COLUMNS)
+    return read_table(spark, output_path, kept_schema).where("not superseded").select(*CLICK_COLUMNS)
 
 
 def hourly_channel_clicks(
@@ -141,7 +148,7 @@ def hourly_channel_clicks(
     landing_dir: str,
     output_path: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Clicks per channel and UTC hour of event time, updated as late rows arrive.
 

@@ -1,8 +1,8 @@
 """Shared pieces of the streaming jobs: sources, exactly-once landing, and running.
 
 Sources are folders of files that arrive over time, read with a declared
-schema (``maxFilesPerTrigger`` bounds each micro-batch). Progress lives in
-the query's checkpoint, so a stopped job resumes where it left off.
+schema, however old they are. Progress lives in the query's checkpoint, so a
+stopped job resumes where it left off.
 
 Sinks written from ``foreachBatch`` must be idempotent, because Spark
 re-runs the last micro-batch after a failure. ``land_batch`` writes a
@@ -21,6 +21,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from signalyard.sources.tables import table_exists
 
 BATCH_COLUMN = "batch_id"
+# Spark skips files that are older than the newest one by more than this; a century is no limit.
+MAX_FILE_AGE = "36500d"
 
 
 def file_stream(
@@ -28,11 +30,14 @@ def file_stream(
     folder: str,
     schema: StructType,
     fmt: str = "parquet",
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """A stream of the rows of files arriving in ``folder``, oldest file first."""
-    reader = spark.readStream.schema(schema).format(fmt)
+    """A stream of the rows of files arriving in ``folder``, oldest file first.
+
+    A micro-batch takes all files that have arrived, or ``max_files_per_trigger`` of them.
+    """
+    reader = spark.readStream.schema(schema).format(fmt).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     for key, value in (options or {}).items():

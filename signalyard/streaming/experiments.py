@@ -45,7 +45,7 @@ def arm_summary_stream(
     landing_dir: str,
     summary_path: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep per-arm users and conversions current as assignment rows arrive; returns the summary.
 

@@ -40,7 +40,7 @@ def name_file_stream(
     landing_dir: str,
     schema: StructType = NAME_SCHEMA,
     fmt: str = "parquet",
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Rows of name-count files arriving in ``landing_dir``, with a fixed schema.
 
@@ -57,7 +57,7 @@ def ingest_names(
     checkpoint: str,
     schema: StructType = NAME_SCHEMA,
     fmt: str = "parquet",
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Append the rows of each newly arrived file to bronze, once per file; returns bronze.
 
@@ -84,7 +84,7 @@ def yearly_stats(
     checkpoint: str,
     schema: StructType = NAME_SCHEMA,
     fmt: str = "parquet",
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     min_year: int = qa.MIN_YEAR,
 ) -> DataFrame:
     """Keep the yearly name statistics current as name-count rows arrive; returns the statistics.

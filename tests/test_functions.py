@@ -66,3 +66,10 @@ def test_utc_day_ignores_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert dates == [dt.date(2024, 3, 14), dt.date(2024, 3, 15), dt.date(2024, 3, 15), dt.date(2024, 3, 16)]
     assert flags == [False, True, True, False]
+
+
+def test_conversion_rates_round_exact_halves_up(spark):
+    from signalyard.functions.numeric import percent_half_up
+
+    rows = spark.createDataFrame([(29, 800), (1, 3), (0, 5), (1, 0)], "n long, d long")
+    assert [r[0] for r in rows.select(percent_half_up(F.col("n"), F.col("d"))).collect()] == [3.63, 33.33, 0.0, None]

@@ -153,13 +153,28 @@ def test_pipeline_stops_before_silver_on_loss_and_resumes(spark, folder):
     assert _rows(again) == first
 
 
-def test_partition_directories_match_spark_escaping(spark, folder):
-    from signalyard.sources.upsert import read_partitions
-
-    path = os.path.join(folder, "escaped")
-    values = ["exp-a", "a/b:c=d%", "spaced value", None]
-    df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "key string, n int")
-    df.write.partitionBy("key").parquet(path)
-    schema = df.schema
-    got = read_partitions(spark, path, schema, "key", values + ["absent"]).collect()
-    assert sorted((r.key or "", r.n) for r in got) == sorted((v or "", i) for i, v in enumerate(values))
+@pytest.mark.parametrize(
+    "kind, values",
+    [
+        ("boolean", [True, False, None]),
+        ("double", [1.5, 1e20, -0.25]),
+        ("timestamp", [dt.datetime(2024, 3, 1, 12, 30, 15, 250), dt.datetime(2024, 3, 1)]),
+        ("string", ["a/b:c=d%", "spaced value", "", None]),
+    ],
+)
+def test_upserts_keep_earlier_keys_of_a_partition(spark, folder, kind, values):
+    path = os.path.join(folder, kind)
+    for key in ("first", "second"):
+        rows = spark.createDataFrame([(key, i, v) for i, v in enumerate(values)], f"key string, n int, part {kind}")
+        upsert_partitions(spark, rows, path, ["key", "n", "part"], "part", rows.schema)
+    stored = sorted((r.key, r.n) for r in spark.read.schema(rows.schema).parquet(path).collect())
+    assert stored == [(key, i) for key in ("first", "second") for i in range(len(values))]
+
+
+def test_schema_merge_matches_names_whatever_their_case(spark, folder):
+    from signalyard.sources.tables import overwrite_with_schema_merge
+
+    path = os.path.join(folder, "cased")
+    spark.createDataFrame([(2020, "x")], "Year int, old string").write.parquet(path)
+    merged = overwrite_with_schema_merge(spark, spark.createDataFrame([(2021, 1)], "year int, more int"), path)
+    assert merged.columns == ["Year", "old", "more"] and [tuple(r) for r in merged.collect()] == [(2021, None, 1)]

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+import time
 
 import pytest
 
@@ -52,6 +53,29 @@ def test_dedup_keeps_first_arrival_across_batches(spark, run_dir):
     assert sorted((r.click_id, r.ingested_at.hour) for r in kept) == [("a", 1), ("b", 2), ("c", 4)]
 
 
+def test_dedup_keeps_first_arrival_whatever_the_file_order(spark, run_dir):
+    feed = os.path.join(run_dir, "in")
+    os.makedirs(feed)
+    args = (spark, feed, f"{run_dir}/out", f"{run_dir}/ckpt")
+    assert clicks.dedup_clicks(*args).count() == 0
+    drop(spark, [click("a", "G", ts(1), ts(3, 5))], clicks.CLICK_SCHEMA, feed, "f0")
+    clicks.dedup_clicks(*args)
+    drop(spark, [click("a", "G", ts(1), ts(2, 4)), click("b", "G", ts(1), ts(2, 6))], clicks.CLICK_SCHEMA, feed, "f1")
+    kept = sorted((r.click_id, r.ingested_at.day, r.ingested_at.hour) for r in clicks.dedup_clicks(*args).collect())
+    assert kept == [("a", 2, 4), ("b", 2, 6)]
+
+
+def test_files_older_than_a_week_still_land(spark, run_dir):
+    feed = os.path.join(run_dir, "in")
+    drop(spark, [click("a", "G", ts(1), ts(1))], clicks.CLICK_SCHEMA, feed, "f0")
+    clicks.ingest_clicks(spark, feed, f"{run_dir}/bronze", f"{run_dir}/ckpt")
+    drop(spark, [click("b", "G", ts(1), ts(1))], clicks.CLICK_SCHEMA, feed, "f1")
+    old = time.time() - 9 * 86_400
+    os.utime(os.path.join(feed, "f1.parquet"), (old, old))
+    bronze = clicks.ingest_clicks(spark, feed, f"{run_dir}/bronze", f"{run_dir}/ckpt")
+    assert sorted(r.click_id for r in bronze.collect()) == ["a", "b"]
+
+
 def test_hourly_counts_include_late_rows(spark, run_dir):
     feed = os.path.join(run_dir, "in")
     drop(spark, [click("a", "G", ts(1, 10, 5), ts(1, 10, 6)), click("b", "G", ts(1, 10, 50), ts(1, 11))],
