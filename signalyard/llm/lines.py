@@ -24,6 +24,12 @@ from signalyard.sources.workspace import ensure_checkpoint_dir
 EDITS = 2
 BYTES_PER_EDIT = 20
 SEED = 42
+TEXT_SCHEMA = "line long, first struct<doc_id:long,row:long,pos:int>, text string"
+TEXT_ARROW = pa.schema([
+    ("line", pa.int64()),
+    ("first", pa.struct([("doc_id", pa.int64()), ("row", pa.int64()), ("pos", pa.int32())])),
+    ("text", pa.string()),
+])
 
 
 def allowed_edits(length: int | np.ndarray) -> int | np.ndarray:
@@ -160,14 +166,23 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         .groupBy(F.col("first.row").alias("row"))
         .agg(F.collect_list(F.struct("line", "first")).alias("wanted"))
     )
-    lines = _text_lines(F.col("doc.text"))
-    found = F.transform("wanted", lambda w: F.struct(w["line"].alias("line"), w["first"].alias("first"), F.get(F.col("lines"), w["first"]["pos"]).alias("text")))
-    texts = keyed.join(wanted, "row").select("wanted", lines.alias("lines")).select(F.inline(found))
+    at = docs.columns.index("text")
+
+    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for text, wanted in zip(batch.column(0).flatten()[at], batch.column(1).to_pylist()):
+                lines = text.as_py().split("\n")
+                found += [w | {"text": lines[w["first"]["pos"]]} for w in wanted]
+            yield pa.RecordBatch.from_pylist(found, schema=TEXT_ARROW)
+
+    # This join and the last one deal out the same rows, so Spark moves the texts once.
+    texts = keyed.join(wanted, "row").select("doc", "wanted").mapInArrow(looked_up, TEXT_SCHEMA)
     near = _near_earlier(meetings.join(texts, "line"))
     kept = (
         firsts.join(near, "line", "left_anti").groupBy(F.col("first.row").alias("row")).agg(F.collect_list("first.pos").alias("kept"))
     )
-    schema, at = docs.schema, docs.columns.index("text")
+    schema = docs.schema
 
     def rebuilt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
