@@ -1,32 +1,41 @@
 """Removing text that an earlier document has already, found in suffix order.
 
 A byte goes if a string of ``length`` bytes around it also starts in a document
-with a smaller id. Such strings share sampled anchors; anchors that only one
-document has are dropped first, and the text around the others is sorted by
-suffix in the task that owns the anchor.
+with a smaller id. The strings are dealt out by sampled anchors, which equal
+strings share. Digests first settle where the whole text around an anchor is
+the same; where it differs, the texts are sorted by suffix.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.llm.grouped import whole_groups
-from signalyard.llm.suffixes import anchors, has_earlier_factor, strings_of_anchor
+from signalyard.llm.suffixes import MIX, anchored_strings, has_earlier_factor
 
-SLICE = 1 << 20
+SLICE = 1 << 18
 SPANS = "array<struct<start:bigint,end:bigint>>"
 
 
-def _slices(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    """Texts joined to about ``SLICE`` bytes: the bytes, where each text starts, and the first text's number.
+class Around(NamedTuple):
+    """Text around anchors: number of the text, the anchor's hash, start and end in the text, digest."""
 
-    Strings over a border match nothing of one text, as 0xFF never occurs in UTF-8.
-    """
+    text: np.ndarray
+    anchor: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    digest: np.ndarray
+
+
+def around_anchors(texts: list[bytes], length: int) -> Iterator[Around]:
+    """The anchors of the texts and what their strings cover, about ``SLICE`` bytes at a time."""
     at = 0
     while at < len(texts):
         end, size = at, 0
@@ -34,76 +43,102 @@ def _slices(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
             size += len(texts[end]) + 1
             end += 1
         sizes = np.fromiter((len(t) + 1 for t in texts[at:end]), np.int64, end - at)
-        yield np.frombuffer(b"\xff".join(texts[at:end]), np.uint8), np.cumsum(sizes) - sizes, at
+        raw, starts = b"\xff".join(texts[at:end]), np.cumsum(sizes) - sizes
+        anchor, first, last = anchored_strings(np.frombuffer(raw, np.uint8), starts[1:] - 1, length)
+        text = np.searchsorted(starts, first, side="right") - 1
+        digests = [xxhash.xxh64_intdigest(raw[a:b]) for a, b in zip(first.tolist(), last.tolist())]
+        yield Around(at + text, anchor, first - starts[text], last - starts[text], np.array(digests, np.uint64))
         at = end
 
 
-def _shared_anchors(docs: DataFrame, length: int) -> DataFrame:
-    """``key, anchors``: for each document, the anchor hashes that other documents have too, as bytes."""
+def _shared_strings(docs: DataFrame, length: int) -> DataFrame:
+    """``key, same, alike``: for each document, digests of text around its anchors, as bytes.
+
+    ``same`` is text that an earlier document has as it is; ``alike`` shares an
+    anchor with different text in another document and needs comparing.
+    """
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch.column(0).to_numpy(), batch.column(1).cast(pa.binary()).to_pylist()
-            for data, starts, first in _slices(texts):
-                places, hashes, _ = anchors(data, length)
-                owners = ids[first + np.searchsorted(starts, places, side="right") - 1]
-                bucket = (hashes % np.uint64(buckets)).astype(np.int64)
+            for found in around_anchors(texts, length):
+                bucket = (found.anchor % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
                 full = np.flatnonzero(np.diff(cuts)).tolist()
-                parts = [order[cuts[b] : cuts[b + 1]] for b in full]
+                # Half of each hash will do: the bucket adds to it, and a chance match only costs a comparison.
+                values = [ids[found.text], (found.anchor >> np.uint64(32)).astype(np.uint32), found.digest]
+                lists = [[v[order[cuts[b] : cuts[b + 1]]].tobytes() for b in full] for v in values]
                 yield pa.record_batch(
-                    [
-                        pa.array(full, pa.int32()),
-                        pa.array([owners[p].tobytes() for p in parts], pa.binary()),
-                        pa.array([hashes[p].tobytes() for p in parts], pa.binary()),
-                    ],
-                    names=["bucket", "owners", "hashes"],
+                    [pa.array(full, pa.int32()), *[pa.array(x, pa.binary()) for x in lists]],
+                    names=["bucket", "owners", "anchors", "digests"],
                 )
 
     def shared(table: pa.Table) -> pa.Table:
-        owners = np.frombuffer(b"".join(table.column("owners").to_pylist()), np.int64)
-        hashes = np.frombuffer(b"".join(table.column("hashes").to_pylist()), np.uint64)
-        order = np.lexsort([owners, hashes])
-        owners, hashes = owners[order], hashes[order]
-        starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-        sizes = np.diff([*starts, len(hashes)])
-        several = np.repeat(owners[starts] != owners[starts + sizes - 1], sizes)
-        owners, hashes = owners[several], hashes[several]
-        order = np.argsort(owners, kind="stable")
-        owners, hashes = owners[order], hashes[order]
-        names, firsts = np.unique(owners, return_index=True)
-        raw, ends = hashes.tobytes(), [*firsts[1:].tolist(), len(hashes)]
-        lists = [raw[8 * a : 8 * b] for a, b in zip(firsts.tolist(), ends)]
-        return pa.table([pa.array(names, pa.int64()), pa.array(lists, pa.binary())], names=["doc_id", "anchors"])
+        owner, anchor, digest = (
+            np.frombuffer(b"".join(table.column(c).to_pylist()), kind)
+            for c, kind in (("owners", np.int64), ("anchors", np.uint32), ("digests", np.uint64))
+        )
+        order = np.lexsort([owner, digest, anchor])
+        owner, anchor, digest = owner[order], anchor[order], digest[order]
+        new_anchor = np.concatenate([[True], anchor[1:] != anchor[:-1]])
+        new_text = new_anchor | np.concatenate([[True], digest[1:] != digest[:-1]])
+        heads, of = np.flatnonzero(new_text), np.cumsum(new_text) - 1
+        same = owner > owner[heads][of]
+        group, firsts = np.cumsum(new_anchor) - 1, np.flatnonzero(new_anchor)
+        texts = np.bincount(group[heads])
+        owners = np.minimum.reduceat(owner, firsts) != np.maximum.reduceat(owner, firsts)
+        alike = new_text & ((texts > 1) & owners)[group]
+        wanted = np.flatnonzero(same | alike)
+        wanted = wanted[np.argsort(owner[wanted], kind="stable")]
+        names, firsts = np.unique(owner[wanted], return_index=True)
+        parts = np.split(wanted, firsts[1:]) if len(names) else []
+        lists = [[digest[p[mask[p]]].tobytes() for p in parts] for mask in (same, alike)]
+        return pa.table(
+            [pa.array(names, pa.int64()), *[pa.array(x, pa.binary()) for x in lists]], names=["doc_id", "same", "alike"]
+        )
 
     return (
-        docs.select("doc_id", "text").mapInArrow(found, "bucket int, owners binary, hashes binary")
-        .groupBy("bucket").applyInArrow(shared, "doc_id long, anchors binary")
-        .groupBy(F.xxhash64("doc_id").alias("key")).agg(F.collect_list("anchors").alias("anchors"))
+        docs.select("doc_id", "text").mapInArrow(dealt, "bucket int, owners binary, anchors binary, digests binary")
+        .groupBy("bucket").applyInArrow(shared, "doc_id long, same binary, alike binary")
+        .groupBy(F.xxhash64("doc_id").alias("key"))
+        .agg(F.collect_list("same").alias("same"), F.collect_list("alike").alias("alike"))
     )
 
 
-def _strings_around(texts: DataFrame, length: int) -> DataFrame:
-    """``anchor, string, doc_id, row, start``: the text of the strings that each shared anchor stands for."""
+def _digests(lists: pa.ListScalar) -> np.ndarray:
+    return np.frombuffer(b"".join(lists.as_py() or []), np.uint64)
+
+
+def _of_text(digests: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Digests that also tell apart the texts of one batch."""
+    return digests ^ (text.astype(np.uint64) * np.uint64(MIX))
+
+
+def _known(lists: pa.Array) -> np.ndarray:
+    """All digests in the lists of a batch, each told apart by its row."""
+    parts = [_digests(x) for x in lists]
+    rows = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
+    return _of_text(np.concatenate([np.zeros(0, np.uint64), *parts]), rows)
+
+
+def _strings_to_compare(texts: DataFrame, length: int) -> DataFrame:
+    """``anchor, string, doc_id, row, start`` for the text around anchors that is not the same everywhere."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, row, text, shared in zip(*batch.columns):
-                raw = text.as_py().encode()
-                places, hashes, smallest = anchors(np.frombuffer(raw, np.uint8), length)
-                wanted = np.isin(hashes, np.frombuffer(b"".join(shared.as_py()), np.uint64))
-                places, hashes = places[wanted], hashes[wanted]
-                if not len(places):
-                    continue
-                first, last = strings_of_anchor(places, hashes, smallest, length)
-                strings = [raw[a : b + length] for a, b in zip(first.tolist(), last.tolist())]
-                n = len(places)
+            wanted = _known(batch.column(3))
+            doc_id, row = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            raw = [t.as_py().encode() if any(a.as_py()) else b"" for t, a in zip(batch.column(2), batch.column(3))]
+            for found in around_anchors(raw, length):
+                mine = np.isin(_of_text(found.digest, found.text), wanted)
+                text, start, end = found.text[mine], found.start[mine], found.end[mine]
+                strings = [raw[t][a:b] for t, a, b in zip(text.tolist(), start.tolist(), end.tolist())]
                 yield pa.record_batch(
                     [
-                        pa.array(hashes.view(np.int64)), pa.array(strings, pa.binary()), pa.array(np.full(n, doc_id.as_py())),
-                        pa.array(np.full(n, row.as_py())), pa.array(first),
+                        pa.array(found.anchor[mine].view(np.int64)), pa.array(strings, pa.binary()),
+                        pa.array(doc_id[text]), pa.array(row[text]), pa.array(start),
                     ],
                     names=["anchor", "string", "doc_id", "row", "start"],
                 )
@@ -115,7 +150,7 @@ def _repeated(strings: DataFrame, length: int) -> DataFrame:
     """``doc_id, row, start, end``: stretches covered by strings that an earlier document has."""
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, 1 << 16):
+        for table in whole_groups(batches, 1 << 14):
             anchor, doc_id, row, start = (table.column(c).to_numpy() for c in ("anchor", "doc_id", "row", "start"))
             texts = table.column("string").to_pylist()
             size = np.fromiter(map(len, texts), np.int64, len(texts))
@@ -170,11 +205,11 @@ def find_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     keyed = docs.select(
         F.xxhash64("doc_id").alias("key"), F.xxhash64("doc_id", "text").alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text")
     )
-    shared = _shared_anchors(docs.where("doc_id is not null and text is not null"), length)
-    # Both joins deal the same columns by the same key, so Spark moves the texts once.
-    texts = keyed.join(shared, "key").select("doc_id", "row", "text", "anchors")
+    shared = _shared_strings(docs.where("doc_id is not null and text is not null"), length)
+    # All joins deal the same columns by the same key, so Spark moves the texts once.
+    texts = keyed.join(shared, "key").select("doc_id", "row", "text", "alike")
     spans = (
-        _repeated(_strings_around(texts, length), length)
+        _repeated(_strings_to_compare(texts, length), length)
         .groupBy(F.xxhash64("doc_id").alias("key"))
         .agg(F.collect_list(F.struct("row", "start", "end")).alias("found"))
     )
@@ -182,11 +217,19 @@ def find_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             all_spans, all_kept = [], []
-            for row, text, found in zip(batch.column(1).to_pylist(), batch.column(2), batch.column(3)):
-                raw, mine = text.as_py().encode(), []
+            texts = [t.as_py().encode() for t in batch.column(2)]
+            same = batch.column(4)
+            known = _known(same)
+            spans: list[list[tuple[int, int]]] = [[] for _ in texts]
+            for around in around_anchors([t if s.is_valid and any(s.as_py()) else b"" for t, s in zip(texts, same)], length):
+                hits = np.isin(_of_text(around.digest, around.text), known)
+                for text, start, end in zip(*(x[hits].tolist() for x in (around.text, around.start, around.end))):
+                    spans[text].append((start, end))
+            for row, raw, found, mine in zip(batch.column(1).to_pylist(), texts, batch.column(3), spans):
                 if found.is_valid:
                     rows, starts, ends = (c.to_numpy() for c in found.values.flatten())
-                    mine = merged(list(zip(starts[rows == row].tolist(), ends[rows == row].tolist())))
+                    mine += zip(starts[rows == row].tolist(), ends[rows == row].tolist())
+                mine = merged(mine)
                 edges = [0, *[edge for span in mine for edge in span], len(raw)]
                 all_spans.append([{"start": a, "end": b} for a, b in mine])
                 all_kept.append(b"".join([raw[a:b] for a, b in zip(edges[::2], edges[1::2])]))
@@ -196,5 +239,5 @@ def find_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                 names=["doc_id", "text", "spans", "kept"],
             )
 
-    joined = keyed.join(spans, "key", "left").select("doc_id", "row", "text", "found")
+    joined = keyed.join(shared, "key", "left").join(spans, "key", "left").select("doc_id", "row", "text", "found", "same")
     return joined.mapInArrow(removed, f"doc_id long, text string, spans {SPANS}, kept binary")

@@ -26,29 +26,27 @@ def _sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
     return choose(values[: len(values) - width + span], values[width - span :]) if width > span else values
 
 
-def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places that have the smallest hash of some string of ``length`` bytes, their hashes, and those minima.
+def anchored_strings(data: np.ndarray, borders: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The strings of ``length`` bytes in ``data`` that hold no border, by the smallest place hash in each.
 
-    Equal strings of ``length`` bytes hold the same anchors at the same places in them.
+    Such a place is an anchor. Returns the anchors' hashes and, for each, where
+    its strings begin and end. Equal strings have equal anchors at the same place.
     """
     if len(data) < length:
-        none = np.zeros(0, np.uint64)
-        return np.zeros(0, np.int64), none, none
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     hashes, width = place_hashes(data), length - ANCHOR + 1
     smallest = _sliding(hashes, width, np.minimum)
+    crossing = (borders[:, None] - np.arange(length)).ravel()
+    smallest[crossing[(crossing >= 0) & (crossing < len(smallest))]] = 0
     edge = np.zeros(width - 1, np.uint64)
     largest = _sliding(np.concatenate([edge, smallest, edge]), width, np.maximum)
-    places = np.flatnonzero(largest == hashes)
-    return places, hashes[places], smallest
-
-
-def strings_of_anchor(places: np.ndarray, hashes: np.ndarray, smallest: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """First and last start of the strings of ``length`` bytes whose smallest hash is at each anchor."""
-    width = length - ANCHOR + 1
+    places = np.flatnonzero((largest == hashes) & (hashes > 0))
+    # The strings of an anchor start in one run of places up to it.
     starts = places[:, None] - np.arange(width - 1, -1, -1)
-    inside = (starts >= 0) & (starts < len(smallest))
-    mine = inside & (smallest[np.clip(starts, 0, len(smallest) - 1)] == hashes[:, None])
-    return places - (width - 1) + mine.argmax(axis=1), places - mine[:, ::-1].argmax(axis=1)
+    mine = smallest[np.clip(starts, 0, len(smallest) - 1)] == hashes[places][:, None]
+    mine &= (starts >= 0) & (starts < len(smallest))
+    first, last = places - (width - 1) + mine.argmax(axis=1), places - mine[:, ::-1].argmax(axis=1)
+    return hashes[places], first, last + length
 
 
 def has_earlier_factor(text: np.ndarray, starts: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
