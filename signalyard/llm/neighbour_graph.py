@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import numpy as np
 
+PRUNED_AT_ONCE = 64  # distances between the candidates of so many nodes stay in a core's cache
+
 
 def for_largest_product(vectors: np.ndarray) -> np.ndarray:
     """Vectors with one more component, so that the nearest have the largest inner product.
@@ -20,10 +22,8 @@ def for_largest_product(vectors: np.ndarray) -> np.ndarray:
     return np.column_stack([vectors, np.sqrt(np.maximum(squares.max(initial=0) - squares, 0))]).astype(np.float32)
 
 
-def _gaps(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Squared distances of each point to its own row of others."""
-    products = np.matmul(others, points[:, :, None])[:, :, 0]
-    return np.einsum("ijk,ijk->ij", others, others) - 2 * products + np.einsum("ij,ij->i", points, points)[:, None]
+def _squares(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)
 
 
 class NeighbourGraph:
@@ -31,6 +31,16 @@ class NeighbourGraph:
 
     def __init__(self, vectors: np.ndarray, edges: np.ndarray, start: int):
         self.vectors, self.edges, self.start = vectors, edges, start
+        self.squares = _squares(vectors)
+
+    def _gaps(self, points: np.ndarray, near: np.ndarray) -> np.ndarray:
+        """Squared distances of each point to its own rows ``near``, infinite where that is -1."""
+        gaps = np.full(near.shape, np.inf, np.float32)
+        row, place = np.nonzero(near >= 0)
+        other = near[row, place]
+        products = np.einsum("ij,ij->i", self.vectors[other], points[row])
+        gaps[row, place] = self.squares[other] - 2 * products + _squares(points)[row]
+        return gaps
 
     def search(self, queries: np.ndarray, beam: int, at_once: int = 4) -> tuple[np.ndarray, np.ndarray]:
         """The ``beam`` nearest rows found for each query, nearest first, and squared distances; -1 where fewer."""
@@ -38,7 +48,7 @@ class NeighbourGraph:
         ids = np.full((len(queries), beam), -1, np.int64)
         far = np.full((len(queries), beam), np.inf, np.float32)
         ids[:, 0] = self.start
-        far[:, 0] = _gaps(queries, self.vectors[ids[:, :1]])[:, 0]
+        far[:, 0] = self._gaps(queries, ids[:, :1])[:, 0]
         seen = np.zeros((len(queries), n + 1), bool)  # the last column stands for no row
         seen[:, [self.start, n]] = True
         done = np.zeros((len(queries), beam), bool)
@@ -55,8 +65,7 @@ class NeighbourGraph:
             found[:, 1:][found[:, 1:] == found[:, :-1]] = -1
             found[seen[rows, found]] = -1
             seen[rows, found] = True
-            gaps = np.where(found < 0, np.inf, _gaps(queries, self.vectors[found])).astype(np.float32)
-            ids, far = np.concatenate([ids, found], 1), np.concatenate([far, gaps], 1)
+            ids, far = np.concatenate([ids, found], 1), np.concatenate([far, self._gaps(queries, found)], 1)
             done = np.concatenate([done, np.zeros_like(found, bool)], 1)
             best = np.argsort(far, axis=1, kind="stable")[:, :beam]
             ids, far, done = (np.take_along_axis(x, best, 1) for x in (ids, far, done))
@@ -64,17 +73,19 @@ class NeighbourGraph:
     def _prune(self, nodes: np.ndarray, near: np.ndarray, slack: float) -> None:
         """Choose the edges of ``nodes`` among the rows ``near`` (-1 where none)."""
         degree = self.edges.shape[1]
-        if len(nodes) > 512:
-            for at in range(0, len(nodes), 512):
-                self._prune(nodes[at : at + 512], near[at : at + 512], slack)
+        if len(nodes) > PRUNED_AT_ONCE:
+            for at in range(0, len(nodes), PRUNED_AT_ONCE):
+                self._prune(nodes[at : at + PRUNED_AT_ONCE], near[at : at + PRUNED_AT_ONCE], slack)
             return
         near = np.sort(near, axis=1)
         near[:, 1:][near[:, 1:] == near[:, :-1]] = -1
         near[near == nodes[:, None]] = -1
-        points = self.vectors[near]
-        gaps = np.where(near < 0, np.inf, _gaps(self.vectors[nodes], points))
-        squares = np.einsum("ijk,ijk->ij", points, points)
-        between = squares[:, :, None] + squares[:, None, :] - 2 * np.matmul(points, points.transpose(0, 2, 1))
+        points, squares = self.vectors[near], self.squares[near]
+        gaps = self._gaps(self.vectors[nodes], near)
+        between = np.matmul(points, points.transpose(0, 2, 1))
+        between *= -2
+        between += squares[:, :, None]
+        between += squares[:, None, :]
         chosen = np.full((len(nodes), degree), -1, np.int64)
         every = np.arange(len(nodes))
         for k in range(degree):
@@ -101,7 +112,11 @@ class NeighbourGraph:
             more = np.full((len(hubs), degree), -1, np.int64)
             more[np.repeat(np.arange(len(hubs)), counts)[some], place[some] - low] = source[some]
             mine = (more >= 0).any(axis=1)
-            self._prune(hubs[mine], np.concatenate([self.edges[hubs[mine]], more[mine]], 1), slack)
+            near = np.sort(np.concatenate([self.edges[hubs[mine]], more[mine]], 1), axis=1)
+            near[:, 1:][near[:, 1:] == near[:, :-1]] = -1
+            full = (near >= 0).sum(axis=1) > degree
+            self.edges[hubs[mine][~full]] = np.sort(near[~full], axis=1)[:, -degree:]
+            self._prune(hubs[mine][full], near[full], slack)
 
 
 def build_graph(
@@ -111,7 +126,7 @@ def build_graph(
     n, random = len(vectors), np.random.default_rng(seed)
     edges = np.where(np.arange(degree) < min(degree // 2, n - 1), random.integers(0, n, (n, degree)), -1)
     middle = vectors.mean(axis=0, keepdims=True)
-    graph = NeighbourGraph(vectors, edges, int(_gaps(middle, vectors[None])[0].argmin()))
+    graph = NeighbourGraph(vectors, edges, int(_squares(vectors - middle).argmin()))
     for factor in (1.0, slack):
         order = random.permutation(n)
         for at in range(0, n, batch):
