@@ -419,26 +419,35 @@ def experiment_report(pairs: DataFrame, by: tuple[str, ...] = (), alpha: float =
 def outcome_quality(outcomes: DataFrame, plans: DataFrame | None) -> DataFrame:
     """Per experiment: rows, distinct units, repeats, missing outcomes, arms seen, plan presence
     and the control arm's share of rows."""
+    arms = outcomes.groupBy("experiment_id", "arm").agg(
+        F.count("*").alias("rows"), F.count_if(F.col("converted").isNull()).alias("null_outcomes")
+    )
     if plans is not None:
         labels = plans.select("experiment_id", F.col("control_arm").alias("_plan_control"), F.lit(True).alias("_has"))
-        tagged = outcomes.join(labels, "experiment_id", "left")
+        arms = arms.join(labels, "experiment_id", "left")
     else:
-        tagged = outcomes.withColumn("_plan_control", F.lit(None).cast("string")).withColumn(
-            "_has", F.lit(None).cast("boolean")
-        )
+        arms = arms.withColumns({"_plan_control": F.lit(None).cast("string"), "_has": F.lit(None).cast("boolean")})
     control = F.coalesce(F.col("_plan_control"), F.lit(DEFAULT_CONTROL))
-    total = F.count(F.lit(1))
-    units = F.count_distinct("unit_id")
-    return tagged.groupBy("experiment_id").agg(
+    total = F.sum("rows")
+    by_arm = arms.groupBy("experiment_id").agg(
         total.alias("total_rows"),
-        units.alias("distinct_units"),
-        (total - units).alias("repeated_rows"),
-        F.count_if(F.col("converted").isNull()).alias("null_outcomes"),
+        F.sum("null_outcomes").alias("null_outcomes"),
         F.count_distinct("arm").alias("arms_seen"),
         F.coalesce(F.max("_has"), F.lit(False)).alias("has_plan"),
-        (F.count_if(F.col("arm") == control) / total).alias("control_share"),
+        (F.sum(F.when(F.col("arm") == control, F.col("rows")).otherwise(0)) / total).alias("control_share"),
+    )
+    # Units are counted apart: two distinct counts in one pass would double the rows to shuffle.
+    units = outcomes.groupBy(F.col("experiment_id").alias("_id")).agg(F.count_distinct("unit_id").alias("distinct_units"))
+    return by_arm.join(units, F.col("experiment_id").eqNullSafe(F.col("_id"))).select(
+        "experiment_id",
+        "total_rows",
+        "distinct_units",
+        (F.col("total_rows") - F.col("distinct_units")).alias("repeated_rows"),
+        "null_outcomes",
+        "arms_seen",
+        "has_plan",
+        "control_share",
     )
-
 
 
 def daily_progress(
