@@ -178,9 +178,12 @@ def kpis_for_dates(clicks: DataFrame, purchases: DataFrame, dates: DataFrame) ->
 def orphan_purchases(clicks: DataFrame, purchases: DataFrame) -> DataFrame:
     """Purchases the attribution drops, with the reason: no click id, or an unknown one."""
     known = clicks.select("click_id").where(F.col("click_id").isNotNull())
-    orphans = purchases.join(known, "click_id", "left_anti")
-    reason = F.when(F.col("click_id").isNull(), F.lit("no_click_id")).otherwise(F.lit("unknown_click"))
-    return orphans.select(*purchases.columns, reason.alias("reason"))
+    unknown = purchases.where(F.col("click_id").isNotNull()).join(known, "click_id", "left_anti")
+    # Rows without an id stay out of the join, which would send them all to one task.
+    missing = purchases.where(F.col("click_id").isNull())
+    return unknown.select(*purchases.columns, F.lit("unknown_click").alias("reason")).unionByName(
+        missing.withColumn("reason", F.lit("no_click_id"))
+    )
 
 
 def null_counts(df: DataFrame) -> DataFrame:

@@ -155,27 +155,15 @@ def orphan_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return mk.orphan_purchases(_clicks(spark, data_dir), _purchases(spark, data_dir))
 
 
-def quarantine_orphans(
-    spark: SparkSession,
-    clicks: DataFrame,
-    purchases: DataFrame,
-    attributed_path: str,
-    quarantine_path: str,
-) -> DataFrame:
-    """Store the attributed rows and, apart from them, the purchases attribution drops.
-
-    Returns the quarantine table as stored.
-    """
-    mk.attribute_purchases(clicks, purchases).write.mode("overwrite").parquet(attributed_path)
-    mk.orphan_purchases(clicks, purchases).write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(quarantine_path)
+def quarantine_orphans(spark: SparkSession, clicks: DataFrame, purchases: DataFrame, path: str) -> DataFrame:
+    """Store the purchases that attribution drops in a table of their own and return it as stored."""
+    mk.orphan_purchases(clicks, purchases).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def orphan_purchases_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    run_dir = new_run_dir(spark, "orphan-purchases")
-    return quarantine_orphans(
-        spark, _clicks(spark, data_dir), _purchases(spark, data_dir), f"{run_dir}/attributed", f"{run_dir}/quarantine"
-    )
+    path = f"{new_run_dir(spark, 'orphan-purchases')}/quarantine"
+    return quarantine_orphans(spark, _clicks(spark, data_dir), _purchases(spark, data_dir), path)
 
 
 ORPHAN_PURCHASES_SQL = """
