@@ -6,16 +6,18 @@ appended, type conflicts fail before writing). Row counts are taken with
 ``observe`` during the writes, so no stage scans its data twice just to
 count it.
 
-``run_name_trends`` runs the four stages in order and records each finished
-stage in a marker file; a re-run with the same ``run_id`` restarts from the
-first unfinished stage.
+``run_name_trends`` runs the four stages in order in a folder and records each
+finished stage in a marker file; a re-run with the same ``run_id`` restarts
+from the first unfinished stage. ``run_name_trends_in_catalog`` keeps the same
+layers as named catalog tables.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -66,13 +68,16 @@ def ingest_bronze(
     fmt: str = "csv",
     schema: StructType | None = None,
     sep: str = ",",
+    types: dict[str, str] | None = None,
+    line_sep: str | None = None,
 ) -> tuple[DataFrame, int]:
     """Bronze stage: load the raw file with its header, clean column names, store it as is.
 
+    ``schema``, ``types`` and ``line_sep`` describe a CSV file as for ``read_csv``.
     Returns the stored table and the number of rows loaded.
     """
     if fmt == "csv":
-        raw = read_csv(spark, source_path, sep=sep, schema=schema)
+        raw = read_csv(spark, source_path, sep=sep, schema=schema, types=types, line_sep=line_sep)
     else:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         raw = reader.format(fmt).load(source_path)
@@ -129,11 +134,18 @@ def quarantine_rejected(
     return overwrite_with_schema_merge(spark, rejected, quarantine_table)
 
 
-def gold_table(prefix: str, suffix: str) -> str:
-    return f"{prefix}_{suffix}"
+def gold_table(gold: str | dict[str, str], suffix: str) -> str:
+    """Name of a gold table: ``gold`` is their common prefix, or holds each name."""
+    return f"{gold}_{suffix}" if isinstance(gold, str) else gold[suffix]
 
 
-def build_gold(spark: SparkSession, silver_table: str, gold_prefix: str) -> dict[str, DataFrame]:
+def _spelled_like(df: DataFrame, source: DataFrame) -> DataFrame:
+    """``df`` with the column names that it shares with ``source`` in that one's upper and lower case."""
+    spelling = {c.lower(): c for c in source.columns}
+    return df.toDF(*[spelling.get(c.lower(), c) for c in df.columns])
+
+
+def build_gold(spark: SparkSession, silver_table: str, gold: str | dict[str, str]) -> dict[str, DataFrame]:
     """Gold stage: yearly top-ten rankings, yearly statistics and the all-time top twenty."""
     silver = read_table(spark, silver_table)
     tables = {
@@ -142,18 +154,18 @@ def build_gold(spark: SparkSession, silver_table: str, gold_prefix: str) -> dict
         "all_time_popular": nm.all_time_popular(silver),
     }
     return {
-        suffix: overwrite_with_schema_merge(spark, df, gold_table(gold_prefix, suffix))
+        suffix: overwrite_with_schema_merge(spark, _spelled_like(df, silver), gold_table(gold, suffix))
         for suffix, df in tables.items()
     }
 
 
-def build_report(spark: SparkSession, gold_prefix: str, report_table: str) -> ReportResult:
+def build_report(spark: SparkSession, gold: str | dict[str, str], report_table: str) -> ReportResult:
     """Report stage: long-term trend insights, stored; the other report views returned lazily."""
-    top = read_table(spark, gold_table(gold_prefix, "top_names_by_year"))
-    stats = read_table(spark, gold_table(gold_prefix, "yearly_stats"))
-    all_time = read_table(spark, gold_table(gold_prefix, "all_time_popular"))
+    top = read_table(spark, gold_table(gold, "top_names_by_year"))
+    stats = read_table(spark, gold_table(gold, "yearly_stats"))
+    all_time = read_table(spark, gold_table(gold, "all_time_popular"))
     trends = nm.long_term_trends(top)
-    insights = overwrite_with_schema_merge(spark, nm.trend_insights(trends), report_table)
+    insights = overwrite_with_schema_merge(spark, _spelled_like(nm.trend_insights(trends), top), report_table)
     extras = {
         "regional_trends": nm.regional_trends(top),
         "yearly_totals": nm.yearly_totals(stats),
@@ -228,6 +240,53 @@ def run_name_trends(
     return read_table(spark, layout.insights), run_id
 
 
+@dataclass(frozen=True)
+class CatalogLayout:
+    """Catalog names of the pipeline's tables."""
+
+    bronze: str
+    silver: str
+    top_names_by_year: str
+    yearly_stats: str
+    all_time_popular: str
+    insights: str
+
+    @classmethod
+    def in_database(cls, database: str) -> CatalogLayout:
+        return cls(**{f.name: f"{database}.{f.name}" for f in fields(cls)})
+
+
+def run_name_trends_in_catalog(
+    spark: SparkSession,
+    source_path: str,
+    tables: CatalogLayout,
+    types: dict[str, str] | None = None,
+    line_sep: str | None = None,
+) -> DataFrame:
+    """Run bronze, silver, gold and report on named tables from a CSV file with a header.
+
+    Each stage reads the table that the stage before wrote. Returns the
+    inventory: ``layer, row_count, column_names`` of the six tables. A second
+    run over the same file leaves them as they are.
+    """
+    ingest_bronze(spark, source_path, tables.bronze, types=types, line_sep=line_sep)
+    clean_silver(spark, tables.bronze, tables.silver)
+    build_gold(spark, tables.silver, {s: getattr(tables, s) for s in GOLD_SUFFIXES})
+    build_report(spark, {s: getattr(tables, s) for s in GOLD_SUFFIXES}, tables.insights)
+    return table_inventory(spark, {f.name: getattr(tables, f.name) for f in fields(tables)})
+
+
+def table_inventory(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+    """``layer, row_count, column_names`` for tables given by layer; counts come from file metadata."""
+    counted = [
+        stored.agg(F.count("*").alias("row_count")).select(
+            F.lit(layer).alias("layer"), "row_count", F.lit(",".join(stored.columns)).alias("column_names")
+        )
+        for layer, stored in ((layer, read_table(spark, name)) for layer, name in tables.items())
+    ]
+    return reduce(DataFrame.unionAll, counted)
+
+
 # Entry points over a data folder: the raw table stands for the downloaded file ----------
 
 

@@ -43,15 +43,35 @@ def read_csv(
     path: str,
     sep: str = ",",
     schema: StructType | None = None,
+    types: dict[str, str] | None = None,
+    line_sep: str | None = None,
 ) -> DataFrame:
-    """Read a CSV file with a header row.
+    """Read a CSV file by its header row.
 
-    With ``schema`` the file is read in one pass; without it Spark infers the
-    types, which costs an extra pass over the file.
+    Quoted values keep their line breaks, doubled quotes and outer spaces; an
+    empty field is NULL. ``types`` gives the Spark types of some columns by
+    header name and leaves the others text. ``schema`` instead fixes all
+    columns by position. Without either Spark infers the types, which costs an
+    extra pass. ``line_sep`` names the row separator; when it is left out,
+    Windows line breaks inside values come back as plain ones.
+
+    A value may span lines, so one task reads a whole file: deliver a large
+    table as a folder of files.
     """
-    reader = spark.read.option("header", True).option("sep", sep)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
+    reader = spark.read.options(
+        header=True, sep=sep, multiLine=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
+    if line_sep is not None:
+        reader = reader.option("lineSep", line_sep)
+    if schema is not None:
+        return reader.schema(schema).csv(path)
+    if types is None:
+        return reader.option("inferSchema", True).csv(path)
+    raw = reader.csv(path)
+    unknown = sorted(set(types) - set(raw.columns))
+    if unknown:
+        raise ValueError(f"the header {raw.columns} lacks {unknown}")
+    return raw.select(*[F.col(f"`{c}`").cast(types.get(c, "string")).alias(c) for c in raw.columns])
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
@@ -73,6 +93,8 @@ def _write(df: DataFrame, name: str, mode: str, partition_by: list[str] | None =
         writer = writer.partitionBy(*partition_by)
     if is_path(name):
         writer.parquet(name)
+    elif mode == "append":
+        writer.insertInto(name)
     else:
         writer.format("parquet").saveAsTable(name)
 

@@ -51,6 +51,14 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/signalyard/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def new_run_database(spark: SparkSession, label: str) -> str:
+    """Create a catalog database for one run of a job; its tables lie in a run folder of their own."""
+    location = new_run_dir(spark, label)
+    name = location.rsplit("/", 1)[1].replace("-", "_")
+    spark.sql(f"CREATE DATABASE `{name}` LOCATION '{location}'")
+    return name
+
+
 @contextlib.contextmanager
 def staged(df: DataFrame, label: str) -> Iterator[DataFrame]:
     """The rows of ``df`` written to a run folder of their own, which goes when the block ends."""

@@ -11,6 +11,8 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 TABLES = [
+    "campaign_spend",
+    "experiment_quotas",
     "campaign_clicks",
     "purchases",
     "campaigns",
