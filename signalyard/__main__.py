@@ -21,10 +21,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from signalyard.plans import experiments, kpi_report, marketing, name_trends, names, spend
+from signalyard.plans import experiments, journeys, kpi_report, marketing, name_trends, names, spend
 from signalyard.sources.tables import read_input
 
-REPORT_MODULES = (marketing, names, experiments, kpi_report, name_trends, spend)
+REPORT_MODULES = (marketing, names, experiments, kpi_report, name_trends, spend, journeys)
 
 
 def available_reports() -> dict:

@@ -49,6 +49,45 @@ def stack_arms(tables: dict[str, DataFrame]) -> DataFrame:
     return stacked
 
 
+def plain_label(arm: Column) -> Column:
+    """An arm label in lower case without spaces around it."""
+    return F.lower(F.trim(arm))
+
+
+def units_by_arm(outcomes: DataFrame) -> DataFrame:
+    """One row per ``experiment_id, unit_id`` of the raw outcome log, ``in_one_arm`` telling whether its rows agree.
+
+    ``arm`` is the plain label, ``converted`` the largest outcome (so a
+    conversion logged later replaces a 0), ``assigned_at`` the earliest time,
+    and ``segment`` the only one that the rows name, else NULL. Only smallest and
+    largest values are kept, so repeats and row order do not matter and a unit
+    with very many rows is reduced before the shuffle.
+    """
+    arm = plain_label(F.col("arm"))
+    return outcomes.groupBy("experiment_id", "unit_id").agg(
+        F.min(arm).alias("arm"),
+        (F.min(arm) == F.max(arm)).alias("in_one_arm"),
+        F.when(F.min("segment") == F.max("segment"), F.min("segment")).alias("segment"),
+        F.max("converted").alias("converted"),
+        F.min("assigned_at").alias("assigned_at"),
+    )
+
+
+def clean_outcomes(units: DataFrame, plans: DataFrame, default_control: str = DEFAULT_CONTROL) -> DataFrame:
+    """The units seen in one arm only, with ``is_control`` by their experiment's plan."""
+    labels = plans.select("experiment_id", "control_arm")
+    control = plain_label(F.coalesce("control_arm", F.lit(default_control)))
+    return units.where("in_one_arm").join(labels, "experiment_id", "left").select(
+        "experiment_id", "unit_id", "arm", (F.col("arm") == control).alias("is_control"), "segment", "converted", "assigned_at"
+    )
+
+
+def contradictory_outcomes(outcomes: DataFrame, units: DataFrame) -> DataFrame:
+    """All rows, unchanged, of units that the log has in several arms."""
+    several = units.where(~F.col("in_one_arm")).select("experiment_id", "unit_id")
+    return outcomes.join(several, ["experiment_id", "unit_id"], "left_semi").select(*outcomes.columns)
+
+
 def arm_summary(outcomes: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per experiment (and ``by`` columns) and arm: users with an outcome, conversions, rounded rate.
 

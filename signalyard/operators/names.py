@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from signalyard.functions.text import standard_forms
 from signalyard.operators.distinct import approx_distinct_by
 from signalyard.operators.joins import join_null_safe
 
@@ -318,3 +319,21 @@ def approx_top_names_by_year(silver: DataFrame, n: int = TOP_N) -> DataFrame:
 def approx_unique_names_by_year(silver: DataFrame) -> DataFrame:
     """Distinct non-NULL names per ``(year, sex)``, estimated within a relative error bound."""
     return approx_distinct_by(silver, ["year", "sex"], "first_name", "approx_unique_names")
+
+
+def standardized_spellings(silver: DataFrame) -> DataFrame:
+    """Births per year, sex and name, spellings of one name taken together.
+
+    Spellings are one when they differ only in case, in white space around
+    them or in Unicode composition; ``spellings`` counts those found as written.
+    NULL stays NULL, apart from empty text. Silver is summed as written first,
+    so only one row per spelling and year meets its standard form.
+    """
+    written = silver.groupBy("year", "sex", "first_name").agg(F.sum("count").alias("births"))
+    forms = standard_forms(written, "sex", "first_name")
+    for column in ("sex", "first_name"):
+        form = forms.select(F.col("text").alias(f"_{column}"), F.col("standard").alias(f"standard_{column}"))
+        written = written.join(form, F.col(column) == F.col(f"_{column}"), "left")
+    return written.groupBy(
+        "year", F.col("standard_sex").alias("sex"), F.col("standard_first_name").alias("first_name")
+    ).agg(F.sum("births").alias("births"), F.count_distinct(written.first_name).alias("spellings"))

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from signalyard.operators import experiments as ex
-from signalyard.sources.tables import read_input
-from signalyard.sources.workspace import new_run_dir
+from signalyard.operators.sequential import sequential_boundaries
+from signalyard.sources.tables import overwrite_with_schema_merge, read_input
+from signalyard.sources.workspace import new_run_dir, staged
 
 SEGMENT_BY = ("segment",)
 
@@ -342,3 +343,38 @@ SELECT experiment_id, control_arm, treatment_arm, day, control_users, control_co
        1 - {_phi_sql(_Z)} < 0.05 AS significant
 FROM pairs
 """
+
+
+def experiment_sequential_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per comparison and day, the boundary its z-score must reach to stop the test early."""
+    quotas = read_input(spark, data_dir, "experiment_quotas")
+    return sequential_boundaries(_outcomes(spark, data_dir), _plans(spark, data_dir), quotas)
+
+
+def clean_outcome_log(spark: SparkSession, outcomes: DataFrame, plans: DataFrame, cleaned: str, quarantine: str) -> DataFrame:
+    """Silver job: store one row per unit in ``cleaned`` and the rows of units seen in several arms in ``quarantine``.
+
+    The log is grouped once; both tables are written from the staged units.
+    Returns the cleaned table.
+    """
+    with staged(ex.units_by_arm(outcomes), "experiment-units") as units:
+        overwrite_with_schema_merge(spark, ex.contradictory_outcomes(outcomes, units), quarantine)
+        return overwrite_with_schema_merge(spark, ex.clean_outcomes(units, plans), cleaned)
+
+
+def clean_experiment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome log reduced to one row per unit, ready for analysis."""
+    folder = new_run_dir(spark, "experiment-outcomes")
+    return clean_outcome_log(
+        spark, _outcomes(spark, data_dir), _plans(spark, data_dir), f"{folder}/cleaned", f"{folder}/quarantine"
+    )
+
+
+CLEAN_EXPERIMENT_OUTCOMES_SQL = """
+SELECT o.experiment_id, o.unit_id, MIN(lower(trim(o.arm))) AS arm,
+       MIN(lower(trim(o.arm))) = MIN(lower(trim(COALESCE(p.control_arm, 'a')))) AS is_control,
+       CASE WHEN COUNT(DISTINCT o.segment) = 1 THEN MIN(o.segment) END AS segment,
+       MAX(o.converted) AS converted, MIN(o.assigned_at) AS assigned_at
+FROM ab_outcomes o LEFT JOIN experiment_plans p ON p.experiment_id = o.experiment_id
+GROUP BY o.experiment_id, o.unit_id HAVING COUNT(DISTINCT lower(trim(o.arm))) = 1
+"""

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from signalyard.functions.text import WHITE_SPACE
 from signalyard.operators import names as nm
 from signalyard.operators import quality as qa
 from signalyard.sources.tables import overwrite_with_schema_merge, read_csv, read_table, table_path
@@ -191,6 +192,10 @@ class PipelineLayout:
     def silver(self) -> str:
         return f"{self.workspace}/silver"
 
+    @property
+    def standardized(self) -> str:
+        return f"{self.workspace}/standardized"
+
     @property
     def quarantine(self) -> str:
         return f"{self.workspace}/rejected"
@@ -364,3 +369,23 @@ def run_name_trends_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RUN_NAME_TRENDS_REPORT_SQL = BUILD_NAME_REPORT_SQL
+
+
+def standardize_name_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly births per name with its spellings merged, stored beside silver."""
+    layout = _layout(spark, "names-spellings")
+    ingest_bronze(spark, table_path(data_dir, SOURCE), layout.bronze, fmt="parquet")
+    silver = clean_silver(spark, layout.bronze, layout.silver).table
+    return overwrite_with_schema_merge(spark, nm.standardized_spellings(silver), layout.standardized)
+
+
+def _standard_sql(text: str) -> str:
+    spaces = " || ".join(f"chr({ord(c)})" for c in WHITE_SPACE)
+    return f"nfc_normalize(upper(trim(nfc_normalize({text}), {spaces})))"
+
+
+STANDARDIZE_NAME_SPELLINGS_SQL = f"""
+SELECT year, {_standard_sql("sex")} AS sex, {_standard_sql("first_name")} AS first_name,
+       CAST(SUM(count) AS BIGINT) AS births, COUNT(DISTINCT first_name) AS spellings
+FROM ({CLEAN_SILVER_NAMES_SQL}) GROUP BY 1, 2, 3
+"""

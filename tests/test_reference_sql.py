@@ -11,7 +11,7 @@ import pytest
 
 from conftest import assert_same_rows, duckdb_rows
 
-MODULES = ["marketing", "names", "experiments", "kpi_report", "name_trends", "spend"]
+MODULES = ["marketing", "names", "experiments", "kpi_report", "name_trends", "spend", "journeys"]
 
 
 def _pairs():
