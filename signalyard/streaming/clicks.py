@@ -7,19 +7,16 @@ stopped and restarted at any point without losing or repeating rows.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 from pyspark.sql.window import Window
 
 from signalyard.functions.dates import utc_date, utc_hour_start
 from signalyard.operators.joins import join_null_safe
-from signalyard.sources.tables import read_table
-from signalyard.sources.upsert import create_if_missing, read_partitions, replace_partitions, upsert_partitions
+from signalyard.sources.upsert import upsert_partitions
 from signalyard.sources.workspace import staged
-from signalyard.streaming.common import file_stream, run_available
+from signalyard.streaming.common import BATCH_COLUMN, file_stream, land_batch, read_landed, run_available, with_batch_column
 
 CLICK_SCHEMA = StructType(
     [
@@ -42,7 +39,9 @@ HOURLY_SCHEMA = StructType(
     ]
 )
 
-DEFAULT_REDELIVERY_WINDOW = dt.timedelta(days=3)
+KEPT_SCHEMA = StructType([*CLICK_SCHEMA.fields, StructField("arrival_date", StringType())])
+# A click id and the batch whose row for it gave way to an earlier arrival.
+REPLACED_SCHEMA = StructType([StructField("click_id", StringType()), StructField("kept_in", LongType())])
 
 
 def click_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -73,66 +72,62 @@ def ingest_clicks(
     return spark.read.schema(CLICK_SCHEMA).parquet(bronze_path)
 
 
-def earliest_per_click(batch: DataFrame, then: tuple[str, ...] = ()) -> DataFrame:
+def earliest_per_click(batch: DataFrame) -> DataFrame:
     """The earliest-arriving row of each click id in a batch of rows.
 
     Rows arriving at the same instant are normally identical; if they are
     not, the smallest by campaign, channel, visitor and event time is kept,
-    so the choice never depends on partitioning. Columns in ``then`` decide between equal rows.
+    so the choice never depends on partitioning.
     """
-    tie_break = [F.col(c).asc_nulls_first() for c in ("campaign_id", "channel", "user_id", "click_timestamp", *then)]
+    tie_break = [F.col(c).asc_nulls_first() for c in ("campaign_id", "channel", "user_id", "click_timestamp")]
     first = Window.partitionBy("click_id").orderBy(F.col("ingested_at").asc(), *tie_break)
     return batch.withColumn("_arrival", F.row_number().over(first)).where(F.col("_arrival") == 1).drop("_arrival")
 
 
+def _rows_before(spark: SparkSession, path: str, schema: StructType, batch_id: int | None = None) -> DataFrame:
+    """Rows that batches before ``batch_id`` landed at ``path``, or all rows."""
+    landed = read_landed(spark, path, schema, batch_id)
+    return spark.createDataFrame([], with_batch_column(schema)) if landed is None else landed
+
+
+def first_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """The deduplicated clicks that ``dedup_clicks`` keeps in ``folder``, one row per click id."""
+    kept = _rows_before(spark, f"{folder}/kept", KEPT_SCHEMA)
+    replaced = _rows_before(spark, f"{folder}/replaced", REPLACED_SCHEMA).select("click_id", F.col("kept_in").alias(BATCH_COLUMN))
+    return join_null_safe(kept, replaced, ["click_id", BATCH_COLUMN], "left_anti").select(*CLICK_COLUMNS)
+
+
 def dedup_clicks(
-    spark: SparkSession,
-    landing_dir: str,
-    output_path: str,
-    checkpoint: str,
-    redelivery_window: dt.timedelta = DEFAULT_REDELIVERY_WINDOW,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, landing_dir: str, output_path: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Keep the first arrival of each click id; drop later deliveries within ``redelivery_window``.
+    """Keep the first arrival of each click id and drop every later delivery, however late it comes.
 
-    Each micro-batch is reduced to its earliest row per click id and compared
-    with the rows kept so far, so the earliest arrival wins whatever the order
-    of files. Kept rows are stored by arrival day; the lookup reads only days
-    within the redelivery window, and only days that change are rewritten.
-    Running a batch again changes nothing. Returns the deduplicated table.
+    Nothing is held in memory between batches: the kept rows, stored by
+    arrival day and batch, are the record of what was seen. A batch is reduced
+    to its earliest row per click id and looked up in the ids and arrival times
+    stored so far. While its ids are few, Spark sends them to the stored ones,
+    so the record is read but not shuffled; it is never rewritten.
+
+    Should a file arrive late with an earlier delivery than the one kept, that
+    delivery is kept as well and the other is noted as replaced. Running a batch
+    again changes nothing. Returns the deduplicated table (``first_arrivals``).
     """
-    kept_schema = StructType(
-        list(CLICK_SCHEMA.fields) + [StructField("superseded", BooleanType()), StructField("arrival_date", StringType())]
-    )
-    create_if_missing(spark, output_path, kept_schema, "arrival_date")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        oldest, newest = batch.agg(F.min("ingested_at"), F.max("ingested_at")).first()
-        if oldest is None:
-            return
-        # A day of slack on each side keeps this safe in any local time zone.
-        first_day = (oldest - redelivery_window - dt.timedelta(days=1)).date()
-        last_day = (newest + redelivery_window + dt.timedelta(days=1)).date()
-        days = [(first_day + dt.timedelta(days=i)).isoformat() for i in range((last_day - first_day).days + 1)]
-        stored = read_partitions(batch.sparkSession, output_path, kept_schema, "arrival_date", days)
-        arrived = batch.select(*CLICK_COLUMNS, F.lit(False).alias("superseded")).withColumn(
-            "arrival_date", utc_date(F.col("ingested_at")).cast("string")
-        )
-        with staged(earliest_per_click(arrived), "dedup") as candidates:
-            ids = candidates.select("click_id").distinct()
-            rivals = join_null_safe(stored.where("not superseded"), ids, ["click_id"], "left_semi")
-            marked = rivals.withColumn("new", F.lit(False)).unionByName(candidates.withColumn("new", F.lit(True)))
-            with staged(earliest_per_click(marked, then=("new",)), "dedup") as winners:
-                won = winners.where("new").drop("new")
-                lost = join_null_safe(rivals, won.select("click_id"), ["click_id"], "left_semi")
-                # At most one row per day of the window.
-                changed = [r[0] for r in won.select("arrival_date").union(lost.select("arrival_date")).distinct().collect()]
-                # A row that lost its place stays, marked, so that no day runs empty and keeps its old file.
-                rest = join_null_safe(stored, won.select("click_id"), ["click_id"], "left_anti")
-                late = join_null_safe(stored, won.select("click_id"), ["click_id"], "left_semi").withColumn("superseded", F.lit(True))
-                now = rest.unionByName(late).unionByName(won).where(F.col("arrival_date").isin(changed))
-                with staged(now, "dedup") as rows:
-                    replace_partitions(rows, output_path, "arrival_date")
+        session = batch.sparkSession
+        with staged(earliest_per_click(batch.select(*CLICK_COLUMNS)), "dedup") as candidates:
+            stored = _rows_before(session, f"{output_path}/kept", KEPT_SCHEMA, batch_id).select("click_id", "ingested_at", BATCH_COLUMN)
+            known = (
+                join_null_safe(stored, candidates.select("click_id"), ["click_id"], "left_semi")
+                .groupBy("click_id")
+                .agg(F.min(F.struct("ingested_at", BATCH_COLUMN)).alias("first"))
+            )
+            earlier = F.col("first").isNull() | (F.col("ingested_at") < F.col("first.ingested_at"))
+            with staged(join_null_safe(candidates, known, ["click_id"], "left").where(earlier), "dedup") as new:
+                arrival_date = utc_date(F.col("ingested_at")).cast("string").alias("arrival_date")
+                land_batch(new.select(*CLICK_COLUMNS, arrival_date), f"{output_path}/kept", batch_id, ("arrival_date",))
+                replaced = new.where(F.col("first").isNotNull()).select("click_id", F.col(f"first.{BATCH_COLUMN}").alias("kept_in"))
+                land_batch(replaced, f"{output_path}/replaced", batch_id)
 
     writer = (
         click_stream(spark, landing_dir, max_files_per_trigger)
@@ -140,7 +135,7 @@ def dedup_clicks(
         .option("checkpointLocation", checkpoint)
     )
     run_available(writer)
-    return read_table(spark, output_path, kept_schema).where("not superseded").select(*CLICK_COLUMNS)
+    return first_arrivals(spark, output_path)
 
 
 def hourly_channel_clicks(

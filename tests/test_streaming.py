@@ -65,6 +65,32 @@ def test_dedup_keeps_first_arrival_whatever_the_file_order(spark, run_dir):
     assert kept == [("a", 2, 4), ("b", 2, 6)]
 
 
+def test_dedup_drops_repeats_after_any_time(spark, run_dir):
+    feed = os.path.join(run_dir, "in")
+    args = (spark, feed, f"{run_dir}/out", f"{run_dir}/ckpt")
+    drop(spark, [click("a", "G", ts(1), ts(1, 1)), click("b", "G", ts(1), ts(1, 2))], clicks.CLICK_SCHEMA, feed, "f0")
+    clicks.dedup_clicks(*args)
+    late = [click("a", "G", ts(1), ts(11, 1)), click("b", "G", ts(1), ts(1, 2) + dt.timedelta(days=4000)), click("c", "G", ts(9), ts(11, 3))]
+    drop(spark, late, clicks.CLICK_SCHEMA, feed, "f1")
+    kept = clicks.dedup_clicks(*args).collect()
+    assert sorted((r.click_id, r.ingested_at.day) for r in kept) == [("a", 1), ("b", 1), ("c", 11)]
+
+
+def test_dedup_runs_a_failed_batch_again(spark, run_dir):
+    feed = os.path.join(run_dir, "in")
+    args = (spark, feed, f"{run_dir}/out", f"{run_dir}/ckpt")
+    drop(spark, [click("a", "G", ts(1), ts(3, 5)), click("b", "G", ts(1), ts(3, 6))], clicks.CLICK_SCHEMA, feed, "f0")
+    clicks.dedup_clicks(*args)
+    drop(spark, [click("a", "G", ts(1), ts(2, 4)), click("b", "G", ts(1), ts(4)), click("c", "G", ts(2), ts(4))], clicks.CLICK_SCHEMA, feed, "f1")
+    first = sorted(map(tuple, clicks.dedup_clicks(*args).collect()))
+    # Without its commit, the last batch counts as failed after it wrote its rows.
+    os.remove(f"{run_dir}/ckpt/commits/1")
+    os.remove(f"{run_dir}/ckpt/commits/.1.crc")
+    again = sorted(map(tuple, clicks.dedup_clicks(*args).collect()))
+    assert os.path.exists(f"{run_dir}/ckpt/commits/1") and again == first
+    assert [(r[0], r[5].day) for r in first] == [("a", 2), ("b", 3), ("c", 4)]
+
+
 def test_files_older_than_a_week_still_land(spark, run_dir):
     feed = os.path.join(run_dir, "in")
     drop(spark, [click("a", "G", ts(1), ts(1))], clicks.CLICK_SCHEMA, feed, "f0")
