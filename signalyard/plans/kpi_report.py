@@ -32,7 +32,7 @@ from pyspark.sql.window import Window
 from signalyard.functions.dates import parse_day, utc_date
 from signalyard.operators import marketing as mk
 from signalyard.operators.joins import join_null_safe
-from signalyard.sources.tables import append_rows, create_table, read_input, read_table
+from signalyard.sources.tables import append_rows, create_table, read_input, read_table, table_exists
 from signalyard.sources.upsert import upsert_partitions
 from signalyard.sources.workspace import new_run_dir
 
@@ -156,7 +156,10 @@ def restate_late_purchases(
         log = spark.createDataFrame(
             [(d, cutoff) for d in restated], "report_date date, late_cutoff timestamp"
         ).withColumn("restated_at", F.current_timestamp())
-        log.write.mode("append").parquet(log_path or f"{report_path.rstrip('/')}_restatements")
+        name = log_path or f"{report_path.rstrip('/')}_restatements"
+        if not table_exists(spark, name):
+            create_table(spark, name, log.schema)
+        append_rows(spark, log, name)
     return restated
 
 

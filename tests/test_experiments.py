@@ -166,3 +166,11 @@ def test_required_sample_size_on_real_pairs_by_search(spark, request, which):
             n += 1
         assert row.required_n == n, (row.experiment_id, row.treatment_arm)
         assert row.current_n == pair.control_users
+
+
+def test_relative_improvement_by_hand(spark):
+    counts = [("x", "A", 8, 2), ("x", "B", 8, 3), ("x", "C", 4, 0), ("dead", "A", 4, 0), ("dead", "B", 4, 1)]
+    log = [(e, i, arm, int(i < conversions)) for e, arm, users, conversions in counts for i in range(users)]
+    summary = ex.arm_summary(spark.createDataFrame(log, "experiment_id string, unit_id long, arm string, converted int"))
+    got = {(r.experiment_id, r.arm): r.relative_improvement for r in ex.relative_improvement(summary, None).collect()}
+    assert got == {("x", "A"): 0.0, ("x", "B"): 0.5, ("x", "C"): -1.0, ("dead", "A"): None, ("dead", "B"): None}

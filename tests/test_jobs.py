@@ -6,11 +6,13 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from signalyard.plans import kpi_report as kr
 from signalyard.plans import name_trends as nt
-from signalyard.sources.tables import overwrite_with_schema_merge, read_input, read_table
+from signalyard.sources.tables import append_rows, create_table, overwrite_with_schema_merge, read_input, read_table
 from signalyard.sources.upsert import upsert_partitions
+from signalyard.sources.workspace import new_run_database
 
 from test_marketing import CLICKS_DDL, PURCHASES_DDL, at
 
@@ -178,3 +180,29 @@ def test_schema_merge_matches_names_whatever_their_case(spark, folder):
     spark.createDataFrame([(2020, "x")], "Year int, old string").write.parquet(path)
     merged = overwrite_with_schema_merge(spark, spark.createDataFrame([(2021, 1)], "year int, more int"), path)
     assert merged.columns == ["Year", "old", "more"] and [tuple(r) for r in merged.collect()] == [(2021, None, 1)]
+
+
+def test_report_is_kept_in_a_named_table(spark, small_dir, small_inputs, folder):
+    clicks, purchases = small_inputs
+    name = f"{new_run_database(spark, 'report-test')}.daily_kpi_report"
+    path = os.path.join(folder, "report")
+    for table in (name, path):
+        for day in ("2024-03-15", "2024-03-16", "2024-03-15"):
+            kr.refresh_daily_report(spark, clicks, purchases, table, day)
+        kr.restate_late_purchases(spark, clicks, purchases, table, dt.datetime(2024, 6, 20, tzinfo=dt.timezone.utc))
+    assert _rows(kr.read_report(spark, name).select(*kr.REPORT_SCHEMA.fieldNames())) == _rows(kr.read_report(spark, path))
+    logged = read_table(spark, f"{name}_restatements").select("report_date")
+    assert logged.count() > 0 and _rows(logged) == _rows(read_table(spark, f"{path}_restatements").select("report_date"))
+
+
+def test_typed_table_takes_rows_by_position(spark):
+    name = f"{new_run_database(spark, 'typed-test')}.amounts"
+    schema = StructType([StructField("id", LongType()), StructField("amount", DoubleType())])
+    create_table(spark, name, schema)
+    rows = spark.createDataFrame([("7", "1.5", "unused"), (None, None, None)], "amount string, id string, extra string")
+    for copies in (1, 2):
+        append_rows(spark, rows, name)
+        assert _rows(read_table(spark, name)) == [(None, None)] * copies + [(7, 1.5)] * copies
+    assert create_table(spark, name, schema).count() == 0
+    with pytest.raises(ValueError, match="columns given"):
+        append_rows(spark, rows.select("id"), name)

@@ -18,26 +18,22 @@ def at(minutes):
 
 
 def sample(spark):
-    """The 20-click, 10-purchase sample: 6 Google, 7 Facebook and 7 Email clicks."""
-    channels = ["Google"] * 6 + ["Facebook"] * 7 + ["Email"] * 7
-    clicks = [(f"c{i:02d}", "campaign_spring" if i < 10 else "campaign_summer", ch, f"u{i % 9}", at(i), at(i))
-              for i, ch in enumerate(channels)]
-    amounts = {"Google": [99.99, 200.00, 87.25], "Facebook": [14.50, 32.50, 12.00, 65.80],
-               "Email": [29.99, 45.00, 19.99]}
-    purchases, n = [], 0
-    for ch, values in amounts.items():
-        ids = [c[0] for c in clicks if c[2] == ch]
-        for cid, value in zip(ids, values):
-            n += 1
-            purchases.append((f"p{n:02d}", cid, value, at(30 + n), at(30 + n)))
+    """Eleven clicks in two campaigns; three visitors of the search channel buy five times."""
+    clicks = [
+        (f"{channel[0]}{n}", campaign, channel, f"visitor-{n % 3}", at(n), at(n))
+        for channel, campaign, count in (("Search", "launch", 8), ("Partner", "launch", 1), ("Partner", "renewal", 2))
+        for n in range(count)
+    ]
+    purchases = [(f"order-{i}", click, amount, at(100 + i), at(100 + i))
+                 for i, (click, amount) in enumerate([("S0", 2.5), ("S0", 4.0), ("S3", 8.0), ("S7", 0.25), ("S7", -0.75)])]
     return spark.createDataFrame(clicks, CLICKS_DDL), spark.createDataFrame(purchases, PURCHASES_DDL)
 
 
 def test_sample_channel_kpis(spark):
     clicks, purchases = sample(spark)
-    got = {r.channel: (r.total_clicks, r.total_purchases, r.conversion_rate_percent, round(r.total_revenue, 2))
-           for r in mk.channel_kpis(clicks, purchases).collect()}
-    assert got == {"Google": (6, 3, 50.0, 387.24), "Facebook": (7, 4, 57.14, 124.8), "Email": (7, 3, 42.86, 94.98)}
+    got = {r.channel: tuple(r)[1:] for r in mk.channel_kpis(clicks, purchases).collect()}
+    # Eight search clicks, two of which count twice for their second purchase.
+    assert got == {"Search": (10, 5, 50.0, 14.0), "Partner": (3, 0, 0.0, 0.0)}
 
 
 def test_fan_out_orphans_nulls_and_late_purchases(spark):
@@ -76,17 +72,18 @@ def test_repeated_click_rows_multiply(spark):
 def test_campaign_kpis_include_campaigns_without_clicks(spark):
     clicks, purchases = sample(spark)
     campaigns = spark.createDataFrame(
-        [("campaign_spring", "Spring"), ("campaign_winter", "Winter")], "campaign_id string, campaign_name string"
+        [("launch", "Launch"), ("farewell", "Farewell")], "campaign_id string, campaign_name string"
     )
     got = {r.campaign_id: tuple(r)[2:] for r in mk.campaign_kpis(campaigns, clicks, purchases).collect()}
-    assert got["campaign_winter"] == (0, 0, None, 0.0)
-    assert got["campaign_spring"][0] == 10
+    assert got["farewell"] == (0, 0, None, 0.0)
+    assert got["launch"][0] == 11
 
 
 def test_unique_users_and_null_profile(spark):
     clicks, _ = sample(spark)
     users = {r.campaign_id: r.unique_users for r in mk.unique_users_by_campaign(clicks).collect()}
-    assert users == {"campaign_spring": 9, "campaign_summer": 9}
+    assert users == {"launch": 3, "renewal": 2}
+    assert {r.channel: r.total_clicks for r in mk.clicks_by_channel(clicks).collect()} == {"Search": 8, "Partner": 3}
     (row,) = mk.null_counts(clicks).collect()
     assert set(row) == {0}
 

@@ -161,3 +161,18 @@ def test_sanitize_columns(spark):
 def test_top_name_ranks_use_group_limit(silver):
     plan = nm.top_names_by_year(silver)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_totals_and_recent_years_by_hand(spark):
+    rows = [(2009, "Ana", "A", "F", 3), (2020, "Ana", "A", "F", 5), (2020, "Ana", "B", "F", 4), (2020, "Jan", "A", "M", 7),
+            (2020, None, "A", "F", 9), (2021, "Jan", "A", "M", 2)]
+    silver = spark.createDataFrame(rows, "year int, first_name string, county string, sex string, count int")
+    stats = nm.yearly_name_stats(silver)
+    assert {tuple(r) for r in nm.yearly_totals(stats).collect()} == {(2009, 3), (2020, 25), (2021, 2)}
+    assert {tuple(r) for r in nm.yearly_totals_by_sex(stats).collect()} == {
+        (2009, "F", 3), (2020, "F", 18), (2020, "M", 7), (2021, "M", 2)}
+    assert {r.year for r in nm.since_year(stats, 2020).collect()} == {2020, 2021}
+    recent = nm.recent_top_names(nm.top_names_by_year(silver, n=2), 2020).collect()
+    assert sorted(map(tuple, recent), key=str) == [
+        (2020, "F", "Ana", 2), (2020, "F", None, 1), (2020, "M", "Jan", 1), (2021, "M", "Jan", 1)]
+    assert [tuple(r) for r in nm.all_time_popular(silver, k=3).collect()] == [("Ana", "F", 12), (None, "F", 9), ("Jan", "M", 9)]
