@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalyard.llm.collocations import mine_collocations
 from signalyard.llm.contamination import find_contamination
 from signalyard.llm.language import learn_trigrams, predict_languages
 from signalyard.llm.lines import remove_repeated_lines
@@ -104,3 +105,8 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words are most bound to each other."""
+    return mine_collocations(read_input(spark, data_dir, "documents"), top=2000)
