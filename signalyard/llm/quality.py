@@ -8,71 +8,164 @@ that rate replaces the overall one that the classifier assumes.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalyard.llm.word_runs import Stretches
 from signalyard.sources.workspace import ensure_checkpoint_dir
 
-TERM = r"[\p{L}]+|[^\p{L}\p{N}\s]+"
 TARGETS = ("low_quality", "toxic")
-HASHED_TERMS = 1 << 16
+TERM_BITS = 18
+BEGINNINGS = (4, 6, 9)  # bytes of a word that are terms of their own
+N_TERMS = (1 << TERM_BITS) + 128
+GROUP_BYTES = 1 << 20
+CERTAIN = -20.0
+
+# What a byte belongs to: 1 a word, 2 a run of symbols, 0 neither (spaces and digits).
+KIND = np.zeros(256, np.uint8)
+KIND[33:127] = 2
+KIND[48:58] = 0
+KIND[65:91] = KIND[97:123] = KIND[128:] = 1
 
 
-def with_terms(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``features``: which terms its text has.
+def terms_of(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Numbers of texts and of the terms that each has, for some texts at a time, in order.
 
-    Terms are lower-cased runs of letters, runs of symbols, and one that says
-    how often words repeat in a text of this length. Takes ``text`` away.
+    Terms are words with A to Z in lower case, how they begin, and runs of
+    symbols, all hashed; one more says how often they repeat in a text of this length.
     """
-    found = docs.withColumn("terms", F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(TERM), F.lit(0)))
-    distinct = found.withColumn("n_terms", F.size("terms")).withColumn("terms", F.array_distinct("terms"))
-    share = F.floor(F.size("terms") * 10 / F.greatest("n_terms", F.lit(1)))
-    repeats = F.concat_ws(" ", F.lit("repeats"), share, F.floor(F.log10(F.col("n_terms") + 1)))
-    hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True)
-    return hashed.transform(distinct.withColumn("terms", F.array_append("terms", repeats))).drop("text", "terms", "n_terms")
-
-
-def learn_evidence(
-    docs: DataFrame, labels: DataFrame, labelled_rows: int = 20_000, penalty: float = 0.0001
-) -> list[LogisticRegressionModel | None]:
-    """A logistic regression on the terms of a text for each target.
-
-    Fits on at most ``labelled_rows`` of ``doc_id, quality, toxic``, chosen by
-    a hash of their id; a null label counts as good. None where the chosen
-    rows do not hold both bad and good documents.
+    first, size, held = 0, 0, []
+    for place, text in enumerate(texts, 1):
+        held.append((text or "").encode().lower())
+        size += len(held[-1])
+        if size >= GROUP_BYTES or place == len(texts):
+            rows, terms = _terms(held)
+            yield rows + first, terms
+            first, size, held = place, 0, []
+
+
+def _different(values: np.ndarray) -> np.ndarray:
+    """The different values in order; sorting is several times faster here than ``np.unique``."""
+    ordered = np.sort(values)
+    return ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])] if len(ordered) else ordered
+
+
+def _terms(raws: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    data = np.frombuffer(b"\n".join(raws) + b"\n", np.uint8)
+    kind, stretches = KIND[data], Stretches(data)
+    edges = np.flatnonzero(np.diff(kind, prepend=0, append=0))
+    start, end = edges[:-1], edges[1:]
+    start, end = start[kind[start] > 0], end[kind[start] > 0]
+    row = np.searchsorted(np.cumsum([len(r) + 1 for r in raws]), start, side="right")
+
+    def hashed(rows: np.ndarray, start: np.ndarray, end: np.ndarray, salt: int) -> np.ndarray:
+        hashes = stretches.hashes(start, end) * np.uint64(2 * salt + 1)
+        return _different(rows << TERM_BITS | (hashes >> np.uint64(64 - TERM_BITS)).astype(np.int64))
+
+    whole, word = hashed(row, start, end, 0), kind[start] == 1
+    begun = [hashed(row[word], start[word], np.minimum(end[word], start[word] + n), n) for n in BEGINNINGS]
+    found, every = _different(np.concatenate([whole, *begun])), np.arange(len(raws))
+    n, different = np.bincount(row, minlength=len(raws)), np.bincount(whole >> TERM_BITS, minlength=len(raws))
+    repeats = (1 << TERM_BITS) + different * 10 // np.maximum(n, 1) * 8 + np.minimum(np.log10(n + 1).astype(np.int64), 7)
+    return np.concatenate([found >> TERM_BITS, every]), np.concatenate([found & ((1 << TERM_BITS) - 1), repeats])
+
+
+def telling_terms(rows: np.ndarray, terms: np.ndarray, bad: np.ndarray, least: float) -> np.ndarray:
+    """Terms on which bad and good texts differ: their log-likelihood ratio is above ``least``."""
+    n, n_bad = len(bad), bad.sum()
+    having, bad_having = np.bincount(terms, minlength=N_TERMS), np.bincount(terms, bad[rows], minlength=N_TERMS)
+    ratio = np.zeros(N_TERMS)
+    for seen, of, share in (
+        (bad_having, having, n_bad / n), (having - bad_having, having, 1 - n_bad / n),
+        (n_bad - bad_having, n - having, n_bad / n), (n - n_bad - having + bad_having, n - having, 1 - n_bad / n),
+    ):
+        some = seen > 0
+        ratio[some] += 2 * seen[some] * np.log(seen[some] / (of[some] * share))
+    return np.flatnonzero((ratio > least) & (having > 0))
+
+
+def fit_weights(rows: np.ndarray, terms: np.ndarray, bad: np.ndarray, least: float, penalty: float, most: int = 2_000) -> np.ndarray:
+    """Weights of a ridge-penalised logistic regression on the telling terms, the last one being the constant.
+
+    A full set of ``most`` terms raises ``least`` until fewer are left.
     """
-    bad = [F.col("quality") == 0, F.col("toxic") == 1]
-    sample = (
-        labels.where("doc_id is not null")
-        .select("doc_id", *[F.coalesce(b, F.lit(False)).cast("double").alias(t) for b, t in zip(bad, TARGETS)])
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(labelled_rows)
-    )
-    rows = with_terms(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")).checkpoint().coalesce(4)
-    shares = rows.agg(*[F.avg(t) for t in TARGETS]).first()
-    return [
-        LogisticRegression(labelCol=t, regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=25).fit(rows)
-        if share and share < 1
-        else None
-        for t, share in zip(TARGETS, shares)
-    ]
+    weights = np.zeros(N_TERMS + 1)
+    if not 0 < bad.sum() < len(bad):
+        weights[-1] = CERTAIN if not bad.any() else -CERTAIN
+        return weights
+    chosen = telling_terms(rows, terms, bad, least)
+    while len(chosen) > most:
+        least *= 1.5
+        chosen = telling_terms(rows, terms, bad, least)
+    place = np.full(N_TERMS, -1)
+    place[chosen] = np.arange(len(chosen))
+    mine = place[terms] >= 0
+    table = np.zeros((len(bad), len(chosen) + 1), np.float32)
+    table[rows[mine], place[terms[mine]]] = 1
+    table[:, -1] = 1
+    ridge, found = np.append(np.full(len(chosen), penalty), 1e-6), np.zeros(len(chosen) + 1)
+    for _ in range(50):  # Newton steps
+        chance = 1 / (1 + np.exp(-np.clip(table @ found, -30, 30)))
+        curve = (table * (chance * (1 - chance) + 1e-9).astype(np.float32)[:, None]).T @ table
+        step = np.linalg.solve(curve + np.diag(ridge), table.T @ (bad - chance) - ridge * found)
+        found += step
+        if np.abs(step).max() < 1e-4:
+            break
+    weights[chosen], weights[-1] = found[:-1], found[-1]
+    return weights
+
+
+def learn_evidence(docs: DataFrame, labels: DataFrame, labelled_rows: int = 20_000, least: float = 16.0, penalty: float = 1.0) -> np.ndarray:
+    """For each target the weight of every term, and a constant, to sum into the log odds of a text.
+
+    Fits, in one task, on at most ``labelled_rows`` of ``doc_id, quality, toxic``,
+    chosen by a hash of their id; a null label counts as good.
+    """
+    marks = [F.coalesce(F.col(c) == value, F.lit(False)).alias(t) for (c, value), t in zip((("quality", 0), ("toxic", 1)), TARGETS)]
+    sample = labels.where("doc_id is not null").select("doc_id", *marks).orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows)
+
+    def reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, terms in terms_of(batch.column(0).to_pylist()):
+                order = np.argsort(rows, kind="stable")
+                firsts, sizes = np.unique(rows[order], return_counts=True)
+                lists = [x.astype(np.int32).tobytes() for x in np.split(terms[order], np.cumsum(sizes)[:-1])]
+                marks = [batch.column(1 + i).take(pa.array(firsts)) for i in range(len(TARGETS))]
+                yield pa.RecordBatch.from_arrays([pa.array(lists, pa.binary()), *marks], names=["terms", *TARGETS])
+
+    def fitted(table: pa.Table) -> pa.Table:
+        lists = [np.frombuffer(t, np.int32) for t in table.column("terms").to_pylist()]
+        rows, terms = np.repeat(np.arange(len(lists)), [len(x) for x in lists]), np.concatenate(lists).astype(np.int64)
+        marks = [table.column(t).to_numpy().astype(float) for t in TARGETS]
+        weights = [fit_weights(rows, terms, bad, least, penalty).tobytes() for bad in marks]
+        return pa.table([pa.array(TARGETS), pa.array(weights, pa.binary())], names=["target", "weights"])
+
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", *TARGETS)
+    found = rows.mapInArrow(reduced, "terms binary, low_quality boolean, toxic boolean").groupBy().applyInArrow(fitted, "target string, weights binary")
+    weights = {target: np.frombuffer(raw, np.float64) for target, raw in found.collect()}
+    nothing = np.append(np.zeros(N_TERMS), CERTAIN)
+    return np.stack([weights.get(t, nothing) for t in TARGETS])
+
+
+def text_evidence(docs: DataFrame, weights: np.ndarray, host: str, path: str) -> DataFrame:
+    """``doc_id, host, path`` and the log odds of each target from the text alone."""
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
 
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            odds = np.repeat(shared.value[:, -1:], batch.num_rows, axis=1)
+            for rows, terms in terms_of(batch.column(3).to_pylist()):
+                for i, mine in enumerate(shared.value):
+                    odds[i] += np.bincount(rows, mine[terms], minlength=batch.num_rows)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *map(pa.array, odds)], names=["doc_id", "host", "path", *TARGETS])
 
-def text_evidence(docs: DataFrame, models: list[LogisticRegressionModel | None], host: str, path: str) -> DataFrame:
-    """``doc_id, host, path`` and the log odds of each target from the text alone."""
-    scored = with_terms(
-        docs.select("doc_id", F.col(host).cast("string").alias("host"), F.col(path).cast("string").alias("path"), "text")
-    )
-    for target, model in zip(TARGETS, models):
-        if model is None:
-            scored = scored.withColumn(target, F.lit(-20.0))
-            continue
-        model.setRawPredictionCol("raw").setProbabilityCol("").setPredictionCol("")
-        scored = model.transform(scored).withColumn(target, vector_to_array("raw")[1]).drop("raw")
-    return scored.drop("features")
+    columns = ["doc_id", *[F.col(c).cast("string").alias(name) for c, name in ((host, "host"), (path, "path"))], "text"]
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select(*columns).mapInArrow(scored, f"doc_id {kind}, host string, path string, low_quality double, toxic double")
 
 
 def _chance(log_odds: Column) -> Column:
@@ -107,8 +200,8 @@ def score_documents(
     little evidence and scores much as its site does. Without labels everything is kept.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    models = learn_evidence(docs, labels, labelled_rows)
-    weighed = text_evidence(docs, models, host, path).checkpoint()
+    weights = learn_evidence(docs, labels, labelled_rows)
+    weighed = text_evidence(docs, weights, host, path).checkpoint()
     chances = weighed.select("*", *[_chance(F.col(t)).alias(f"{t}_own") for t in TARGETS])
     keys = [F.coalesce(F.concat(F.lit("="), c), F.lit("")).alias(c) for c in ("host", "path")]  # null is a value
     chances = chances.withColumns({k: e for k, e in zip(("host", "path"), keys)})

@@ -33,6 +33,19 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
+class Stretches:
+    """Hashes of any stretches of some bytes, equal for equal ones, from one pass over the bytes."""
+
+    def __init__(self, data: np.ndarray):
+        # A polynomial over all bytes; dividing by the power at its start makes a stretch the same anywhere.
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(BASE, len(data)), out=self.sums[1:])
+        self.factors = _powers(INVERSE, len(data) + 1)
+
+    def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return _mixed((self.sums[end] - self.sums[start]) * self.factors[start])
+
+
 class Words(NamedTuple):
     """Where the words of a slice begin and end, the piece each is in, and their hashes."""
 
@@ -84,8 +97,4 @@ def words_in(raw: bytes) -> Words:
     gap[1:-1] = (data == 32) | (data == 10)
     edges = np.flatnonzero(gap[1:] != gap[:-1])
     start, end = edges[::2], edges[1::2]
-    # A polynomial over the whole slice; dividing by the power at its start gives the hash of a word anywhere.
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(BASE, len(data)), out=sums[1:])
-    hashes = _mixed((sums[end] - sums[start]) * _powers(INVERSE, len(data) + 1)[start])
-    return Words(raw, start, end, np.cumsum(data == 10)[start] if len(data) else start, hashes)
+    return Words(raw, start, end, np.cumsum(data == 10)[start] if len(data) else start, Stretches(data).hashes(start, end))
