@@ -16,8 +16,10 @@ PRUNED_AT_ONCE = 64  # distances between the candidates of so many nodes stay in
 def for_largest_product(vectors: np.ndarray) -> np.ndarray:
     """Vectors with one more component, so that the nearest have the largest inner product.
 
-    All get the same length; a query has 0 in the added place.
+    All get the same length; a query has 0 in the added place. They are scaled
+    together first, so that single precision serves vectors of any size.
     """
+    vectors = vectors / np.abs(vectors).max(initial=1e-300)
     squares = np.einsum("ij,ij->i", vectors, vectors)
     return np.column_stack([vectors, np.sqrt(np.maximum(squares.max(initial=0) - squares, 0))]).astype(np.float32)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from signalyard.llm.neighbour_graph import NeighbourGraph, build_graph, for_largest_product
 from signalyard.sources.workspace import ensure_checkpoint_dir
 
-INDEX_SCHEMA = "dims int, shard int, start int, vectors binary, edges binary, ids array<array<long>>"
+INDEX_SCHEMA = "dims int, shard long, start int, vectors binary, edges binary, ids array<array<long>>"
 FOUND_ARROW = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
 
@@ -32,6 +32,8 @@ def build_index(vectors: DataFrame, k: int, shard_rows: int = 16_384, degree: in
 
     A node holds the ``k + 1`` smallest ids of its vector: with ties to the
     smaller id no further one can be among the ``k`` nearest of another row.
+    Vectors share a shard only if their lengths are within a factor of two, as
+    much longer ones would hide the differences between the others.
     """
     same = Window.partitionBy("embedding").orderBy("vec_id")
     nodes = (
@@ -39,10 +41,15 @@ def build_index(vectors: DataFrame, k: int, shard_rows: int = 16_384, degree: in
         .groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
         .withColumn("dims", F.size("embedding"))
     )
-    nodes = nodes.checkpoint()
-    shards = nodes.groupBy("dims").agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
-    # As many rows as there are vector lengths, so Spark may broadcast them.
-    dealt = nodes.join(shards, "dims").withColumn("shard", F.pmod(F.xxhash64("embedding"), "shards").cast("int"))
+    largest = F.array_max(F.transform("embedding", F.abs))
+    squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x / F.col("largest"), 2))
+    nodes = nodes.withColumn("largest", largest).withColumn("size", F.round(F.log2("largest") + F.log2(squares) / 2).cast("long"))
+    nodes = nodes.drop("largest").checkpoint()
+    shards = nodes.groupBy("dims", "size").agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
+    # As many rows as there are dimensions and sizes of vectors, so Spark may broadcast them.
+    number = F.col("size") * F.lit(1 << 40) + F.pmod(F.xxhash64("embedding"), "shards")
+    dealt = nodes.join(shards, ["dims", "size"]).withColumn("shard", number)
+    tasks = shards.agg(F.sum("shards")).first()[0] or 1  # named, or Spark would merge small shards into one task
 
     def graph(table: pa.Table) -> pa.Table:
         order = np.argsort([ids[0] for ids in table.column("ids").to_pylist()])  # rows arrive in any order
@@ -53,10 +60,11 @@ def build_index(vectors: DataFrame, k: int, shard_rows: int = 16_384, degree: in
             raw.shape[1], table.column("shard")[0].as_py(), built.start,
             raw.tobytes(), built.edges.astype("<i4").tobytes(), table.column("ids").to_pylist(),
         ]
-        types = [pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.list_(pa.int64()))]
+        types = [pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.list_(pa.int64()))]
         return pa.table([pa.array([v], t) for v, t in zip(row, types)], names=["dims", "shard", "start", "vectors", "edges", "ids"])
 
-    return dealt.select("dims", "shard", "embedding", "ids").groupBy("dims", "shard").applyInArrow(graph, INDEX_SCHEMA)
+    placed = dealt.select("dims", "shard", "embedding", "ids").repartition(int(tasks), "dims", "shard")
+    return placed.groupBy("dims", "shard").applyInArrow(graph, INDEX_SCHEMA)
 
 
 def search_index(index: DataFrame, queries: DataFrame, k: int, beam: int = 128, block_rows: int = 4_096) -> DataFrame:
