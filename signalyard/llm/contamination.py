@@ -85,18 +85,38 @@ class BenchmarkIndex:
         hashes = running_hashes(self.words, least)[self.places] if len(self.places) else np.zeros(0, np.uint64)
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.places = hashes[order], self.places[order]
+        # Items too short for a run of ``least`` words, by length and words.
+        self.short: dict[int, dict[tuple[int, ...], list[int]]] = {}
+        for i, n in enumerate(self.lengths):
+            if 0 < n < least:
+                item = tuple(self.words[self.starts[i] : self.starts[i + 1]].tolist())
+                self.short.setdefault(n, {}).setdefault(item, []).append(i)
+
+    def _whole(self, words: np.ndarray) -> list[tuple[int, float, list[tuple[int, int, int]]]]:
+        """Short items that stand in the text word for word, at the first place of each."""
+        found = []
+        for n, items in self.short.items():
+            first = np.isin(words[: len(words) - n + 1], [item[0] for item in items])
+            left = dict(items)
+            for at in np.flatnonzero(first).tolist():
+                same = left.pop(tuple(words[at : at + n].tolist()), ())
+                found += [(i, 1.0, [(at, 0, n)]) for i in same]
+                if not left:
+                    break
+        return found
 
     def matches(self, text: str | None) -> list[tuple[int, float, list[tuple[int, int, int]]]]:
         """``(item number, coverage, tiles)`` of every item that shares a run of words with the text."""
-        if not text or not len(self.places):
+        if not text:
             return []
         number = self.numbers.get
         words = np.array([number(w, 0) for w in WORD.findall(text.lower())], np.int64)
+        whole = self._whole(words)
         hashes = running_hashes(words, self.least)
         low, high = np.searchsorted(self.hashes, hashes), np.searchsorted(self.hashes, hashes, side="right")
         seeds = np.flatnonzero(high > low)
         if not len(seeds):
-            return []
+            return whole
         sizes = (high - low)[seeds]
         doc = np.repeat(seeds, sizes)
         place = self.places[np.arange(len(doc)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(low[seeds], sizes)]
@@ -115,7 +135,7 @@ class BenchmarkIndex:
             i = int(item[at])
             by_item.setdefault(i, []).append((int(doc[at]), int(place[at] - self.starts[i]), span))
         tiled = {i: greedy_tiles(runs, self.least) for i, runs in by_item.items()}
-        return [(i, sum(t[2] for t in tiles) / self.lengths[i], tiles) for i, tiles in tiled.items()]
+        return whole + [(i, sum(t[2] for t in tiles) / self.lengths[i], tiles) for i, tiles in tiled.items()]
 
 
 def find_contamination(
@@ -125,8 +145,8 @@ def find_contamination(
 
     A row for each pair of ``doc_id, text`` and ``item_id, text`` whose tiles of
     at least ``min_words`` words cover ``min_coverage`` of the item's words or
-    more. Words are lower-cased; null texts have none, and an item of fewer
-    than ``min_words`` words is never found. Items are sent to all tasks in
+    more. Words are lower-cased; null texts have none. An item of fewer than
+    ``min_words`` words must stand in the document whole; one without words is never found. Items are sent to all tasks in
     blocks of about ``block_chars`` characters; a larger benchmark takes
     further passes over the documents.
     """

@@ -7,7 +7,6 @@ not count, so one foreign quotation or shared words do not make a second one.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BINS = 1 << 16
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 CHUNK = 1 << 22
 
@@ -75,7 +73,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language with the largest share of the text, and that share."""
-        if not text or not self.langs or not LETTER.search(text):
+        if not text or not self.langs or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         counts = trigram_counts(text)
         seen = np.flatnonzero(counts)

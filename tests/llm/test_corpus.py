@@ -165,7 +165,9 @@ def test_repeated_lines_go_and_the_first_stays(spark, none):
 
 def test_reordered_benchmark_passages_are_found(spark, docs, none):
     first, second = prose(7, 12), prose(8, 12)
-    benchmark = spark.createDataFrame([(1, f"{first}. {second}."), (2, prose(9, 25)), (3, None), (4, "too short")], "item_id long, text string")
+    benchmark = spark.createDataFrame([(1, f"{first}. {second}."), (2, prose(9, 25)), (3, None), (4, "Too short, really"), (5, "?")], "item_id long, text string")
+    brief = spark.createDataFrame([(60, "far too short; really too SHORT really"), (61, "too short"), (62, "really too short")], "doc_id long, text string")
+    assert [tuple(r)[:3] for r in find_contamination(brief, benchmark).collect()] == [(60, 4, 1.0)]
     leaky = spark.createDataFrame([(50, f"{prose(5, 30)} {second.upper()} and {first} {prose(6, 30)}"), (51, prose(5, 30))], "doc_id long, text string")
     found = find_contamination(leaky, benchmark).collect()
     assert [(r.doc_id, r.item_id) for r in found] == [(50, 1)] and found[0].coverage == 1.0
@@ -180,7 +182,7 @@ def test_languages_are_told_apart(spark, none):
     forest, sea = "the wood and the tree of the forest ", "der wald und die baum von das meer "
     rows = [(i, (forest if i % 2 else sea) * (1 + i % 5), "en" if i % 2 else "de") for i in range(20)]
     learned = learn_trigrams(spark.createDataFrame([*rows, (98, None, "en"), (99, "x", None)], "doc_id long, text string, lang string"))
-    asked = spark.createDataFrame([(1, "the tree and the wood"), (2, "die baum und der wald"), (3, None), (4, "123 !")], "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "the tree and the wood"), (2, "die baum und der wald"), (3, None), (4, "123 ! \u00bd \u00b2")], "doc_id long, text string")
     got = {r.doc_id: (r.lang_pred, r.score) for r in predict_languages(asked, learned).collect()}
     assert got[1][0] == "en" and got[2][0] == "de" and got[3] == got[4] == ("und", 0.0)
     assert predict_languages(none, learned).count() == 0
@@ -197,9 +199,10 @@ def test_quality_rejects_unseen_bad_documents(spark, docs, none):
     assert score_documents(none, labels, "source", "lang").count() == 0
 
 
-def test_nearest_vectors_match_brute_force(spark):
+@pytest.mark.parametrize("sizes", [[1.0], [1.0] * 299 + [1e5], [1e-3, 1.0, 40.0], [1e-200, 1e100]])
+def test_nearest_vectors_match_brute_force(spark, sizes):
     pick = np.random.default_rng(3)
-    vectors = pick.normal(size=(300, 8)).round(2)
+    vectors = pick.normal(size=(300, 8)).round(2) * np.resize(sizes, (300, 1))
     vectors[50:90] = vectors[10]  # one very common vector
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(300, None), (301, [0.0] * 8), (302, [1.0, None] * 4), (303, [float("nan")] * 8), (None, [1.0] * 8), rows[0]]
