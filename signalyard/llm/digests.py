@@ -27,6 +27,7 @@ FEATURES_PER_FILTER = 160
 SHIFTS = np.arange(0, 55, 11, dtype=np.uint64)  # five places in a filter from one hash
 SHORT, PART = 128, 8  # bytes
 SLICE = 1 << 18
+ROWS = 250
 
 # Bits of information of a value seen k times in a window, and what one more adds, in units of 2^-16.
 _INFORMATION = np.round(np.arange(WINDOW + 1) * np.log2(np.maximum(np.arange(WINDOW + 1), 1)) * (1 << 16)).astype(np.int32)
@@ -151,32 +152,24 @@ def likeness(one: str, other: str) -> float:
     return float(covered.max(axis=1) @ sizes / sizes.sum())
 
 
-def add_digests(texts: DataFrame, rarity: np.ndarray, columns: dict[str, str]) -> DataFrame:
-    """``texts`` with the digest of each text column in ``columns`` in place of it, under the name given there."""
+def add_digests(texts: DataFrame, rarity: np.ndarray, columns: dict[str, str], compared: dict[str, tuple[str, str]] = {}) -> DataFrame:
+    """``texts`` with the digest of each text column in ``columns`` in place of it, under the name given there.
+
+    Each name in ``compared`` becomes a column with the likeness of the two
+    digest columns that stand beside it. Null texts count as empty.
+    """
     kept = [c for c in texts.columns if c not in columns]
-    schema = ", ".join([*[f"`{c}` {texts.schema[c].dataType.simpleString()}" for c in kept], *[f"`{c}` string" for c in columns.values()]])
-    names = [*kept, *columns.values()]
+    types = {c: texts.schema[c].dataType.simpleString() for c in kept} | dict.fromkeys(columns.values(), "string") | dict.fromkeys(compared, "double")
 
     def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [pa.array(digests(c.to_pylist(), rarity), pa.string()) for c in batch.columns[len(kept) :]]
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *found], names=names)
-
-    return texts.select(*[f"`{c}`" for c in (*kept, *columns)]).mapInArrow(digested, schema)
-
-
-def add_likeness(digests: DataFrame, pairs: dict[str, tuple[str, str]]) -> DataFrame:
-    """``digests`` with the likeness of two digest columns under each name; null where one is null."""
-    schema = ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in digests.schema], *[f"`{c}` double" for c in pairs]])
-    names = [*digests.columns, *pairs]
-    places = [(digests.columns.index(a), digests.columns.index(b)) for a, b in pairs.values()]
-
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [
-                pa.array([None if a is None or b is None else likeness(a, b) for a, b in zip(*[batch.column(i).to_pylist() for i in pair])], pa.float64())
-                for pair in places
-            ]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *found], names=names)
-
-    return digests.mapInArrow(compared, schema)
+            for rows in (batch.slice(at, ROWS) for at in range(0, batch.num_rows, ROWS)):
+                wanted = [c.to_pylist() for c in rows.columns[len(kept) :]]
+                every = list(dict.fromkeys(text for column in wanted for text in column))
+                known = dict(zip(every, digests(every, rarity)))  # a text in several columns is read once
+                found = {name: [known[text] for text in column] for name, column in zip(columns.values(), wanted)}
+                alike = [[likeness(*pair) for pair in zip(found[a], found[b])] for a, b in compared.values()]
+                arrays = [*[pa.array(c, pa.string()) for c in found.values()], *[pa.array(c, pa.float64()) for c in alike]]
+                yield pa.RecordBatch.from_arrays([*rows.columns[: len(kept)], *arrays], names=list(types))
+
+    return texts.select(*[f"`{c}`" for c in (*kept, *columns)]).mapInArrow(digested, ", ".join(f"`{c}` {t}" for c, t in types.items()))

@@ -58,8 +58,7 @@ def test_columns_of_a_table(spark):
     texts = spark.createDataFrame(rows, "doc_id long, fingerprint_of string, text string, second string, level string")
     rarity = dg.window_rarity(texts)
     assert sorted(rarity) == list(range(dg.LEVELS))
-    digests = dg.add_digests(texts, rarity, {"text": "one", "second": "two"})
-    got = {r.doc_id: r for r in dg.add_likeness(digests, {"likeness": ("one", "two")}).collect()}
+    got = {r.doc_id: r for r in dg.add_digests(texts, rarity, {"text": "one", "second": "two"}, {"likeness": ("one", "two")}).collect()}
     assert got[1].one == got[1].two and got[1].likeness == 1.0 and got[1].level == "kept"
     assert 0.9 < got[2].likeness < 1.01 and got[3].likeness < 0.1
 
