@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalyard.llm.word_runs import slices, words_in
+from signalyard.llm.word_runs import Words, slices, words_in
 from signalyard.sources.workspace import ensure_checkpoint_dir
 
 UNKNOWN = "und"
 FILTER_BITS = 27  # 16 MB for any number of documents
 HELD_RUNS = 1 << 19
+HELD_HASHES = 1 << 23
 BYTES_PER_SHARE = 1 << 28
 SCALE = 2_000_000
 
@@ -35,57 +36,82 @@ def _batches_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[st
         yield from texts.items()
 
 
-def _of_language(hashes: np.ndarray, lang: str) -> np.ndarray:
+def _places(hashes: np.ndarray, lang: str) -> np.ndarray:
     """The upper 32 bits of each hash, told apart by language."""
     salt = np.frombuffer(lang.encode().ljust(8, b"\0")[:8], np.uint64)[0] | np.uint64(1)
     return ((hashes * salt) >> np.uint64(32)).astype(np.uint32)
 
 
-def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """A bit for each hash of two words, set where all documents together may have it ``least`` times.
+def _set(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the filter has a bit for each place."""
+    places = places >> np.uint32(32 - FILTER_BITS)
+    return ((bits[places >> 3] >> (7 - (places & 7)).astype(np.uint8)) & 1).astype(bool)
 
-    A pair that is frequent always has its bit; a few others share one. Tasks
-    send 32 bits for each different pair of theirs, and each share of the hashes
-    is summed on its own; only finished bits reach the driver.
+
+def _within(words: Words, length: int, lang: str, filters: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of a length, and which are in one piece and made of runs that the filters have.
+
+    A frequent run has frequent parts only, so no frequent one is missed.
+    """
+    hashes, whole = words.runs(length)
+    inner = max((known for known in filters if known <= length), default=0)
+    if inner:
+        parts, _ = words.runs(inner)
+        found = _set(filters[inner], _places(parts, lang))
+        for k in range(length - inner + 1):
+            whole = whole & found[k : k + len(whole)]
+    return hashes, whole
+
+
+def frequent_runs(texts: DataFrame, least: int, lengths: tuple[int, ...], filters: dict[int, np.ndarray]) -> np.ndarray:
+    """A bit for each hash of some words, set where all documents together may have it ``least`` times.
+
+    A frequent run always has its bit; a few others share one. Runs without
+    frequent parts by earlier ``filters`` are passed over. Tasks send 32 bits
+    for each different run of theirs, and each share of the hashes is summed on
+    its own; only finished bits reach the driver.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shares = 1 << min(20, int(size // BYTES_PER_SHARE).bit_length() + 5)
     shift = np.uint32(32 - shares.bit_length() + 1)
+    known = texts.sparkSession.sparkContext.broadcast(filters)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
 
         def drained() -> pa.RecordBatch:
-            pairs, counts = np.unique(np.concatenate([np.zeros(0, np.uint32), *held]), return_counts=True)
+            runs, counts = np.unique(np.concatenate([np.zeros(0, np.uint32), *held]), return_counts=True)
             held.clear()
             counts = np.minimum(counts, least).astype(np.uint16)
-            cuts = np.searchsorted(pairs >> shift, np.arange(shares + 1))
+            cuts = np.searchsorted(runs >> shift, np.arange(shares + 1))
             full = np.flatnonzero(np.diff(cuts)).tolist()
-            lists = [[v[cuts[i] : cuts[i + 1]].tobytes() for i in full] for v in (pairs, counts)]
-            return pa.record_batch([pa.array(full, pa.int32()), *[pa.array(x, pa.binary()) for x in lists]], names=["share", "pairs", "counts"])
+            lists = [[v[cuts[i] : cuts[i + 1]].tobytes() for i in full] for v in (runs, counts)]
+            return pa.record_batch([pa.array(full, pa.int32()), *[pa.array(x, pa.binary()) for x in lists]], names=["share", "runs", "counts"])
 
         for lang, some in _batches_by_language(batches):
             for raw in slices(some):
-                hashes, whole = words_in(raw).runs(2)
-                held.append(_of_language(hashes[whole], lang))
-            if sum(map(len, held)) > 16 * HELD_RUNS:
+                words = words_in(raw)
+                for length in lengths:
+                    hashes, mine = _within(words, length, lang, known.value)
+                    held.append(_places(hashes[mine], lang))
+            if sum(map(len, held)) > HELD_HASHES:
                 yield drained()
         yield drained()
 
     def summed(table: pa.Table) -> pa.Table:
-        pairs = np.frombuffer(b"".join(table.column("pairs").to_pylist()), np.uint32)
+        runs = np.frombuffer(b"".join(table.column("runs").to_pylist()), np.uint32)
         counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint16)
-        order = np.argsort(pairs, kind="stable")
-        pairs, counts = pairs[order], counts[order].astype(np.int64)
-        firsts = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
-        found = pairs[firsts][np.add.reduceat(counts, firsts) >= least] >> np.uint32(32 - FILTER_BITS)
+        order = np.argsort(runs, kind="stable")
+        runs, counts = runs[order], counts[order].astype(np.int64)
+        firsts = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]]))
+        found = runs[firsts][np.add.reduceat(counts, firsts) >= least] >> np.uint32(32 - FILTER_BITS)
         share = table.column("share")[0].as_py()
         width = (1 << FILTER_BITS) // shares
         bits = np.zeros(width, bool)
         bits[found - np.uint32(share * width)] = True
         return pa.table([pa.array([share], pa.int32()), pa.array([np.packbits(bits).tobytes()], pa.binary())], names=["share", "bits"])
 
-    parts = texts.mapInArrow(dealt, "share int, pairs binary, counts binary").groupBy("share").applyInArrow(summed, "share int, bits binary")
+    parts = texts.mapInArrow(dealt, "share int, runs binary, counts binary").groupBy("share").applyInArrow(summed, "share int, bits binary")
     bits = np.zeros((shares, (1 << FILTER_BITS) // shares // 8), np.uint8)
     for share, part in parts.collect():
         bits[share] = np.frombuffer(part, np.uint8)
@@ -98,7 +124,11 @@ def count_runs(docs: DataFrame, most_words: int, least: int) -> DataFrame:
     The run without words has the number of all words of its language.
     """
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_pairs(texts, least))
+    short = frequent_runs(texts, least, (1, 2), {})  # one filter serves both lengths
+    filters = {1: short, 2: short}
+    if most_words > 2:
+        filters[3] = frequent_runs(texts, least, (3,), filters)
+    known = docs.sparkSession.sparkContext.broadcast(filters)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, Counter[str]] = {}
@@ -114,14 +144,8 @@ def count_runs(docs: DataFrame, most_words: int, least: int) -> DataFrame:
             for raw in slices(some):
                 words = words_in(raw)
                 counts[""] += len(words.start)
-                pairs, whole = words.runs(2)
-                places = _of_language(pairs, lang) >> np.uint32(32 - FILTER_BITS)
-                linked = whole & ((frequent.value[places >> 3] >> (7 - (places & 7)).astype(np.uint8)) & 1).astype(bool)
                 for length in range(1, most_words + 1):
-                    hashes, _ = words.runs(length)
-                    mine = np.ones(len(hashes), bool)
-                    for k in range(length - 1):  # a frequent run has frequent pairs only
-                        mine &= linked[k : k + len(hashes)]
+                    hashes, mine = _within(words, length, lang, known.value)
                     mine = np.flatnonzero(mine)
                     _, firsts, sizes = np.unique(hashes[mine], return_index=True, return_counts=True)
                     for first, size in zip(mine[firsts].tolist(), sizes.tolist()):
