@@ -88,7 +88,7 @@ def telling_terms(rows: np.ndarray, terms: np.ndarray, bad: np.ndarray, least: f
     return np.flatnonzero((ratio > least) & (having > 0))
 
 
-def fit_weights(rows: np.ndarray, terms: np.ndarray, bad: np.ndarray, least: float, penalty: float, most: int = 2_000) -> np.ndarray:
+def fit_weights(rows: np.ndarray, terms: np.ndarray, bad: np.ndarray, least: float, penalty: float, most: int = 800) -> np.ndarray:
     """Weights of a ridge-penalised logistic regression on the telling terms, the last one being the constant.
 
     A full set of ``most`` terms raises ``least`` until fewer are left.
