@@ -161,6 +161,23 @@ def test_daily_kpis_hold_nothing_between_batches(spark, run_dir):
     assert not os.path.exists(f"{run_dir}/ckpt/state")
 
 
+def test_attribution_holds_nothing_between_batches(spark, run_dir):
+    c_feed, p_feed = os.path.join(run_dir, "clicks"), os.path.join(run_dir, "purchases")
+    args = (spark, c_feed, p_feed, f"{run_dir}/land", f"{run_dir}/out", f"{run_dir}/ckpt")
+    first = [click("a", "G", None, ts(1)), click("a", "G", ts(2), ts(2)), click("b", "E", ts(2), ts(2)), click(None, "E", ts(3), ts(3))]
+    drop(spark, first, clicks.CLICK_SCHEMA, c_feed, "c0")
+    drop(spark, [("p0", None, 1.0, ts(1), ts(1))], attribution.PURCHASE_SCHEMA, p_feed, "p0")
+    attribution.purchase_attribution(*args)
+    drop(spark, [("p1", "a", 5.0, ts(4), ts(5))], attribution.PURCHASE_SCHEMA, p_feed, "p1")
+    for again in (False, True):
+        if again:
+            fail_last_batch(run_dir, 1)
+        rows = attribution.purchase_attribution(*args).collect()
+        got = sorted((r.click_id or "", r.click_timestamp.day if r.click_timestamp else 0, r.purchase_id or "") for r in rows)
+        assert got == [("", 3, ""), ("a", 0, "p1"), ("a", 2, "p1"), ("b", 2, "")]
+    assert not os.path.exists(f"{run_dir}/ckpt/state")
+
+
 def test_yearly_stats_drop_repeats_across_batches(spark, run_dir):
     feed = os.path.join(run_dir, "in")
     drop(spark, [(2020, "ADA", "N", "F", 5), (2020, "BEA", "N", "F", 3), (1800, "OLD", "N", "F", 3)],
