@@ -26,7 +26,9 @@ def visitor_clicks(clicks: DataFrame) -> DataFrame:
 
 def visitor_sales(clicks: DataFrame, purchases: DataFrame) -> DataFrame:
     """The different purchases, each once for every visitor who made its click."""
-    buyers = clicks.where(F.col("user_id").isNotNull()).select("click_id", "user_id").distinct()
+    known = clicks.where(F.col("user_id").isNotNull()).select("click_id", "user_id")
+    # Clicks that sold nothing go first; what stays is dealt by click already, as the join needs it.
+    buyers = known.join(purchases.select("click_id"), "click_id", "left_semi").distinct()
     bought = purchases.select("purchase_id", "click_id", "revenue", "purchase_timestamp").distinct()
     return bought.join(buyers, "click_id").select(*SALE)
 
@@ -63,37 +65,41 @@ def multi_touch_attribution(clicks: DataFrame, purchases: DataFrame, window_hour
     included; a sale without any is left out. NULL revenue counts as 0 and a
     NULL channel is a channel of its own.
 
-    The number of a buyer's clicks on a channel within the window is a
-    difference of two running totals, so the work grows with clicks plus
+    Sales of one buyer at the same moment have the same clicks before them and are
+    counted as one. The number of a buyer's clicks on a channel within the window
+    is a difference of two running totals, so the work grows with clicks plus
     sales, never with their pairs.
     """
     touches = visitor_clicks(clicks).select(
         "user_id", _label(F.col("channel")).alias("label"), F.unix_micros("click_timestamp").alias("at")
     )
     channels = touches.groupBy("user_id").agg(F.collect_set("label").alias("labels"))
-    sold = F.unix_micros("purchase_timestamp")
+    sales = visitor_sales(clicks, purchases).groupBy("user_id", F.unix_micros("purchase_timestamp").alias("sold")).agg(
+        F.count(F.lit(1)).alias("sales"), F.sum(F.coalesce("revenue", F.lit(0.0))).alias("revenue")
+    )
     # Three places per microsecond: before its clicks, the clicks, after them.
-    ends = F.create_map(F.lit(1), sold * 3 + 2, F.lit(-1), (sold - window_hours * MICROS_PER_HOUR) * 3)
+    ends = F.create_map(F.lit(1), F.col("sold") * 3 + 2, F.lit(-1), (F.col("sold") - window_hours * MICROS_PER_HOUR) * 3)
     asked = (
-        visitor_sales(clicks, purchases).join(channels, "user_id")
-        .select(F.struct(*SALE).alias("sale"), "user_id", F.explode("labels").alias("label"), ends.alias("ends"))
-        .select("sale", "user_id", "label", F.explode("ends").alias("sign", "place"))
+        sales.join(channels, "user_id")
+        .select("user_id", "sold", "sales", "revenue", F.explode("labels").alias("label"), ends.alias("ends"))
+        .select("user_id", "sold", "sales", "revenue", "label", F.explode("ends").alias("sign", "place"))
         .withColumn("clicks", F.lit(0))
     )
     made = touches.select("user_id", "label", (F.col("at") * 3 + 1).alias("place"), F.lit(1).alias("clicks"))
     counted = running_totals(
         asked.unionByName(made, allowMissingColumns=True), ["user_id", "label"], "place", "clicks", 3 * MICROS_PER_HOUR
     )
-    # Dealt by sale once, for the counts per channel and for their sum.
+    # Dealt by sale once, for the counts per channel and for their sum. Ends without clicks before them add nothing.
     per_channel = (
-        counted.where(F.col("sign").isNotNull()).repartition("sale")
-        .groupBy("sale", "label").agg(F.sum(F.col("sign") * F.col("total")).alias("touches"))
-        .withColumn("share", F.col("touches") / F.sum("touches").over(Window.partitionBy("sale")))
+        counted.where(F.col("sign").isNotNull() & (F.col("total") > 0)).repartition("user_id", "sold")
+        .groupBy("user_id", "sold", "label")
+        .agg(F.sum(F.col("sign") * F.col("total")).alias("touches"), F.max("sales").alias("sales"), F.max("revenue").alias("revenue"))
+        .withColumn("share", F.col("touches") / F.sum("touches").over(Window.partitionBy("user_id", "sold")))
         .where(F.col("touches") > 0)
     )
-    revenue = F.coalesce(F.col("sale.revenue"), F.lit(0.0))
     return per_channel.groupBy("label").agg(
-        F.sum("share").alias("credited_sales"), F.sum(F.col("share") * revenue).alias("credited_revenue")
+        F.sum(F.col("share") * F.col("sales")).alias("credited_sales"),
+        F.sum(F.col("share") * F.col("revenue")).alias("credited_revenue"),
     ).select(
         F.when(F.col("label") != "", F.substr("label", F.lit(2))).alias("channel"), "credited_sales", "credited_revenue"
     )

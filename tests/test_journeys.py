@@ -45,6 +45,14 @@ def test_sale_goes_to_every_visitor_of_its_click(spark):
     assert got == {"Google": 1.5, "": 0.5}
 
 
+def test_sales_of_one_moment_share_their_clicks(spark):
+    clicks = [click("a", "Google", "u", SALE_AT), click("b", "Email", "u", SALE_AT - TICK), click("c", "Email", "v", SALE_AT)]
+    purchases = [("p", "a", 1.0, SALE_AT, SALE_AT), ("q", "b", 3.0, SALE_AT, SALE_AT), ("r", "b", None, SALE_AT, SALE_AT),
+                 ("s", "b", 8.0, SALE_AT - TICK, SALE_AT), ("t", "c", 5.0, SALE_AT, SALE_AT)]
+    got = {r.channel: (r.credited_sales, r.credited_revenue) for r in multi_touch_attribution(*tables(spark, clicks, purchases)).collect()}
+    assert got == {"Google": (1.5, 2.0), "Email": (3.5, 15.0)}
+
+
 def test_running_totals_over_stretches(spark):
     points = spark.createDataFrame([("x", at, 1) for at in (-7, -1, 0, 3, 3, 10, 25)] + [("y", 3, 5)], "key string, at long, n long")
     got = sorted((r.key, r["at"], r.total) for r in running_totals(points, ["key"], "at", "n", 5).collect())
