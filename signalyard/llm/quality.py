@@ -23,6 +23,7 @@ TERM_BITS = 18
 BEGINNINGS = (4, 6, 9)  # bytes of a word that are terms of their own
 N_TERMS = (1 << TERM_BITS) + 128
 GROUP_BYTES = 1 << 20
+TEXTS_AT_ONCE = 1000
 CERTAIN = -20.0
 
 # What a byte belongs to: 1 a word, 2 a run of symbols, 0 neither (spaces and digits).
@@ -74,10 +75,19 @@ def _terms(raws: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([found >> TERM_BITS, every]), np.concatenate([found & ((1 << TERM_BITS) - 1), repeats])
 
 
-def telling_terms(rows: np.ndarray, terms: np.ndarray, bad: np.ndarray, least: float) -> np.ndarray:
-    """Terms on which bad and good texts differ: their log-likelihood ratio is above ``least``."""
-    n, n_bad = len(bad), bad.sum()
-    having, bad_having = np.bincount(terms, minlength=N_TERMS), np.bincount(terms, bad[rows], minlength=N_TERMS)
+def _some_texts(lists: pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Number of the first text, then numbers from there and terms, for some texts at a time."""
+    for first in range(0, len(lists), TEXTS_AT_ONCE):
+        some = [np.frombuffer(t, np.int32) for t in lists.slice(first, TEXTS_AT_ONCE).to_pylist()]
+        yield first, np.repeat(np.arange(len(some)), [len(x) for x in some]), np.concatenate(some)
+
+
+def term_strengths(lists: pa.ChunkedArray, bad: np.ndarray) -> np.ndarray:
+    """How much bad and good texts differ in each term: its log-likelihood ratio, 0 for terms that no text has."""
+    n, n_bad, having, bad_having = len(bad), bad.sum(), np.zeros(N_TERMS, np.int64), np.zeros(N_TERMS)
+    for first, rows, terms in _some_texts(lists):
+        having += np.bincount(terms, minlength=N_TERMS)
+        bad_having += np.bincount(terms, bad[first + rows], minlength=N_TERMS)
     ratio = np.zeros(N_TERMS)
     for seen, of, share in (
         (bad_having, having, n_bad / n), (having - bad_having, having, 1 - n_bad / n),
@@ -85,33 +95,41 @@ def telling_terms(rows: np.ndarray, terms: np.ndarray, bad: np.ndarray, least: f
     ):
         some = seen > 0
         ratio[some] += 2 * seen[some] * np.log(seen[some] / (of[some] * share))
-    return np.flatnonzero((ratio > least) & (having > 0))
+    return np.where(having > 0, ratio, 0.0)
 
 
-def fit_weights(rows: np.ndarray, terms: np.ndarray, bad: np.ndarray, least: float, penalty: float, most: int = 800) -> np.ndarray:
+def fit_weights(lists: pa.ChunkedArray, bad: np.ndarray, least: float, penalty: float, most: int = 800) -> np.ndarray:
     """Weights of a ridge-penalised logistic regression on the telling terms, the last one being the constant.
 
-    A full set of ``most`` terms raises ``least`` until fewer are left.
+    ``lists`` has the terms of each text as bytes. Terms tell if their strength
+    is above ``least``, which rises until no more than ``most`` are left. Only
+    some texts at a time are spread out as numbers, to save memory.
     """
     weights = np.zeros(N_TERMS + 1)
     if not 0 < bad.sum() < len(bad):
         weights[-1] = CERTAIN if not bad.any() else -CERTAIN
         return weights
-    chosen = telling_terms(rows, terms, bad, least)
+    strengths = term_strengths(lists, bad)
+    chosen = np.flatnonzero(strengths > least)
     while len(chosen) > most:
         least *= 1.5
-        chosen = telling_terms(rows, terms, bad, least)
+        chosen = np.flatnonzero(strengths > least)
     place = np.full(N_TERMS, -1)
     place[chosen] = np.arange(len(chosen))
-    mine = place[terms] >= 0
-    table = np.zeros((len(bad), len(chosen) + 1), np.float32)
-    table[rows[mine], place[terms[mine]]] = 1
-    table[:, -1] = 1
+    table = np.zeros((len(bad), len(chosen) + 1), bool)
+    for first, rows, terms in _some_texts(lists):
+        places = place[terms]
+        table[first + rows[places >= 0], places[places >= 0]] = True
+    table[:, -1] = True
     ridge, found = np.append(np.full(len(chosen), penalty), 1e-6), np.zeros(len(chosen) + 1)
     for _ in range(50):  # Newton steps
-        chance = 1 / (1 + np.exp(-np.clip(table @ found, -30, 30)))
-        curve = (table * (chance * (1 - chance) + 1e-9).astype(np.float32)[:, None]).T @ table
-        step = np.linalg.solve(curve + np.diag(ridge), table.T @ (bad - chance) - ridge * found)
+        curve, slope = np.diag(ridge), -ridge * found
+        for first in range(0, len(bad), TEXTS_AT_ONCE):
+            some, mine = table[first : first + TEXTS_AT_ONCE].astype(np.float32), bad[first : first + TEXTS_AT_ONCE]
+            chance = 1 / (1 + np.exp(-np.clip(some @ found, -30, 30)))
+            curve += (some * (chance * (1 - chance) + 1e-9).astype(np.float32)[:, None]).T @ some
+            slope += some.T @ (mine - chance)
+        step = np.linalg.solve(curve, slope)
         found += step
         if np.abs(step).max() < 1e-4:
             break
@@ -138,10 +156,8 @@ def learn_evidence(docs: DataFrame, labels: DataFrame, labelled_rows: int = 20_0
                 yield pa.RecordBatch.from_arrays([pa.array(lists, pa.binary()), *marks], names=["terms", *TARGETS])
 
     def fitted(table: pa.Table) -> pa.Table:
-        lists = [np.frombuffer(t, np.int32) for t in table.column("terms").to_pylist()]
-        rows, terms = np.repeat(np.arange(len(lists)), [len(x) for x in lists]), np.concatenate(lists).astype(np.int64)
         marks = [table.column(t).to_numpy().astype(float) for t in TARGETS]
-        weights = [fit_weights(rows, terms, bad, least, penalty).tobytes() for bad in marks]
+        weights = [fit_weights(table.column("terms"), bad, least, penalty).tobytes() for bad in marks]
         return pa.table([pa.array(TARGETS), pa.array(weights, pa.binary())], names=["target", "weights"])
 
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", *TARGETS)

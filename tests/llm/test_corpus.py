@@ -5,8 +5,10 @@ All texts, labels and URLs here are invented for the tests.
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from signalyard.llm import simple8b
@@ -17,7 +19,7 @@ from signalyard.llm.language import learn_trigrams, predict_languages
 from signalyard.llm.lines import remove_repeated_lines
 from signalyard.llm.neighbours import nearest_vectors
 from signalyard.llm.packing import best_fit_decreasing, pack_documents
-from signalyard.llm.quality import score_documents
+from signalyard.llm.quality import fit_weights, score_documents
 from signalyard.llm.repeats import find_repeats
 from signalyard.llm.simhash import near_duplicates, simhash
 from signalyard.llm.token_files import read_token_files, write_token_files
@@ -199,6 +201,20 @@ def test_quality_rejects_unseen_bad_documents(spark, docs, none):
     assert score_documents(none, labels, "source", "lang").count() == 0
 
 
+def test_fitting_many_terms_takes_less_memory_than_the_terms():
+    pick = np.random.default_rng(5)
+    bad = np.arange(12_000) % 4 == 0
+    terms = pick.integers(10, 1 << 18, (len(bad), 1500), np.int32)
+    terms[:, 0] = np.where(bad, 3, 4)
+    lists = pa.chunked_array([pa.array([row.tobytes() for row in terms], pa.binary())])
+    tracemalloc.start()
+    weights = fit_weights(lists, bad.astype(float), least=50.0, penalty=1.0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert weights[3] > 1 and weights[4] < -1 and np.count_nonzero(weights) == 3
+    assert peak < terms.nbytes
+
+
 @pytest.mark.parametrize("sizes", [[1.0], [1.0] * 299 + [1e5], [1e-3, 1.0, 40.0], [1e-200, 1e100]])
 def test_nearest_vectors_match_brute_force(spark, sizes):
     pick = np.random.default_rng(3)
