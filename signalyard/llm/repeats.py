@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,10 +44,9 @@ def around_anchors(texts: list[bytes], length: int) -> Iterator[Around]:
             end += 1
         sizes = np.fromiter((len(t) + 1 for t in texts[at:end]), np.int64, end - at)
         raw, starts = b"\xff".join(texts[at:end]), np.cumsum(sizes) - sizes
-        anchor, first, last = anchored_strings(np.frombuffer(raw, np.uint8), starts[1:] - 1, length)
+        anchor, first, last, digest = anchored_strings(np.frombuffer(raw, np.uint8), starts[1:] - 1, length)
         text = np.searchsorted(starts, first, side="right") - 1
-        digests = [xxhash.xxh64_intdigest(raw[a:b]) for a, b in zip(first.tolist(), last.tolist())]
-        yield Around(at + text, anchor, first - starts[text], last - starts[text], np.array(digests, np.uint64))
+        yield Around(at + text, anchor, first - starts[text], last - starts[text], digest)
         at = end
 
 
@@ -116,11 +115,20 @@ def _of_text(digests: np.ndarray, text: np.ndarray) -> np.ndarray:
     return digests ^ (text.astype(np.uint64) * np.uint64(MIX))
 
 
-def _known(lists: pa.Array) -> np.ndarray:
-    """All digests in the lists of a batch, each told apart by its row."""
+def _known(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All digests in the lists of a batch, each told apart by its row, and where those of each row begin."""
     parts = [_digests(x) for x in lists]
-    rows = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
-    return _of_text(np.concatenate([np.zeros(0, np.uint64), *parts]), rows)
+    sizes = np.array([len(p) for p in parts], np.int64)
+    rows = np.repeat(np.arange(len(parts)), sizes)
+    return _of_text(np.concatenate([np.zeros(0, np.uint64), *parts]), rows), np.concatenate([[0], np.cumsum(sizes)])
+
+
+def _among(around: Around, known: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Which stretches of some consecutive texts are known. Only the digests of these texts are searched."""
+    if not len(around.text):
+        return np.zeros(0, bool)
+    digests, begins = known
+    return np.isin(_of_text(around.digest, around.text), digests[begins[around.text[0]] : begins[around.text[-1] + 1]])
 
 
 def _strings_to_compare(texts: DataFrame, length: int) -> DataFrame:
@@ -132,7 +140,7 @@ def _strings_to_compare(texts: DataFrame, length: int) -> DataFrame:
             doc_id, row = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             raw = [t.as_py().encode() if any(a.as_py()) else b"" for t, a in zip(batch.column(2), batch.column(3))]
             for found in around_anchors(raw, length):
-                mine = np.isin(_of_text(found.digest, found.text), wanted)
+                mine = _among(found, wanted)
                 text, start, end = found.text[mine], found.start[mine], found.end[mine]
                 strings = [raw[t][a:b] for t, a, b in zip(text.tolist(), start.tolist(), end.tolist())]
                 yield pa.record_batch(
@@ -152,10 +160,11 @@ def _repeated(strings: DataFrame, length: int) -> DataFrame:
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, 1 << 14):
             anchor, doc_id, row, start = (table.column(c).to_numpy() for c in ("anchor", "doc_id", "row", "start"))
-            texts = table.column("string").to_pylist()
-            size = np.fromiter(map(len, texts), np.int64, len(texts))
+            texts = pa.concat_arrays(table.column("string").chunks)
+            size = pc.binary_length(texts).to_numpy().astype(np.int64)
             # Sorted by anchor, string and document: equal strings follow their earliest one.
-            new = np.array([True] + [a != b for a, b in zip(texts[1:], texts)]) | np.concatenate([[True], anchor[1:] != anchor[:-1]])
+            other = pc.not_equal(texts[1:], texts[:-1]).to_numpy(zero_copy_only=False) | (anchor[1:] != anchor[:-1])
+            new = np.concatenate([[True], other])
             heads = np.flatnonzero(new)
             whole = doc_id > doc_id[heads][np.cumsum(new) - 1]
             spans = [(row[whole], doc_id[whole], start[whole], (start + size)[whole])]
@@ -164,7 +173,7 @@ def _repeated(strings: DataFrame, length: int) -> DataFrame:
             several = np.bincount(groups[heads])[groups] > 1
             left = np.flatnonzero(several & ~whole)
             if len(left):
-                text = np.frombuffer(b"".join([texts[i] for i in left.tolist()]), np.uint8)
+                text = np.frombuffer(b"".join(texts.take(pa.array(left)).to_pylist()), np.uint8)
                 counts = size[left] - length + 1
                 of = np.repeat(np.arange(len(left)), counts)
                 inner = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -222,7 +231,7 @@ def find_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             known = _known(same)
             spans: list[list[tuple[int, int]]] = [[] for _ in texts]
             for around in around_anchors([t if s.is_valid and any(s.as_py()) else b"" for t, s in zip(texts, same)], length):
-                hits = np.isin(_of_text(around.digest, around.text), known)
+                hits = _among(around, known)
                 for text, start, end in zip(*(x[hits].tolist() for x in (around.text, around.start, around.end))):
                     spans[text].append((start, end))
             for row, raw, found, mine in zip(batch.column(1).to_pylist(), texts, batch.column(3), spans):

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 
 ANCHOR = 16  # bytes hashed at each place
+LONGEST = 1 << 10  # most strings in one stretch of text
 MIX = 0x9E3779B97F4A7C15
 
 
@@ -18,35 +21,53 @@ def place_hashes(data: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
-def _sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
-    """Smallest or largest value of every window of ``width`` values."""
+@functools.lru_cache(maxsize=4)
+def _powers(factor: int, bits: int) -> np.ndarray:
+    powers = np.full(1 << bits, factor, np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers, dtype=np.uint64)
+
+
+def _digests(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A digest of the place hashes from ``first`` up to ``last``, the same wherever they stand."""
+    bits = len(hashes).bit_length()
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _powers(MIX, bits)[: len(hashes)], out=sums[1:])
+    return (sums[last] - sums[first]) * _powers(pow(MIX, -1, 1 << 64), bits)[first]
+
+
+def _smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """Smallest value of every window of ``width`` values."""
     span = 1
     while 2 * span <= width:
-        values, span = choose(values[:-span], values[span:]), 2 * span
-    return choose(values[: len(values) - width + span], values[width - span :]) if width > span else values
+        values, span = np.minimum(values[:-span], values[span:]), 2 * span
+    return np.minimum(values[: len(values) - width + span], values[width - span :]) if width > span else values
 
 
-def anchored_strings(data: np.ndarray, borders: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def anchored_strings(
+    data: np.ndarray, borders: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The strings of ``length`` bytes in ``data`` that hold no border, by the smallest place hash in each.
 
-    Such a place is an anchor. Returns the anchors' hashes and, for each, where
-    its strings begin and end. Equal strings have equal anchors at the same place.
+    That hash is the anchor of a string, so equal strings have equal anchors.
+    Strings that follow each other and share theirs make one stretch of text.
+    Returns the anchor of each stretch, where it begins and ends, and its digest.
     """
     if len(data) < length:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    hashes, width = place_hashes(data), length - ANCHOR + 1
-    smallest = _sliding(hashes, width, np.minimum)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    hashes = place_hashes(data)
+    smallest = _smallest(hashes, length - ANCHOR + 1)
     crossing = (borders[:, None] - np.arange(length)).ravel()
     smallest[crossing[(crossing >= 0) & (crossing < len(smallest))]] = 0
-    edge = np.zeros(width - 1, np.uint64)
-    largest = _sliding(np.concatenate([edge, smallest, edge]), width, np.maximum)
-    places = np.flatnonzero((largest == hashes) & (hashes > 0))
-    # The strings of an anchor start in one run of places up to it.
-    starts = places[:, None] - np.arange(width - 1, -1, -1)
-    mine = smallest[np.clip(starts, 0, len(smallest) - 1)] == hashes[places][:, None]
-    mine &= (starts >= 0) & (starts < len(smallest))
-    first, last = places - (width - 1) + mine.argmax(axis=1), places - mine[:, ::-1].argmax(axis=1)
-    return hashes[places], first, last + length
+    first = np.concatenate([[0], np.flatnonzero(smallest[1:] != smallest[:-1]) + 1])
+    size = np.diff(first, append=len(smallest))
+    first, size = first[smallest[first] > 0], size[smallest[first] > 0]
+    # Text that repeats itself keeps its anchor for long; it is cut, so that no stretch grows with it.
+    parts = -(-size // LONGEST)
+    done = LONGEST * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
+    first, size = np.repeat(first, parts) + done, np.minimum(np.repeat(size, parts) - done, LONGEST)
+    end = first + size - 1 + length
+    return smallest[first], first, end, _digests(hashes, first, end - ANCHOR + 1)
 
 
 def has_earlier_factor(text: np.ndarray, starts: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:

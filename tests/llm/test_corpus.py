@@ -21,6 +21,7 @@ from signalyard.llm.neighbours import nearest_vectors
 from signalyard.llm.packing import best_fit_decreasing, pack_documents
 from signalyard.llm.quality import fit_weights, score_documents
 from signalyard.llm.repeats import find_repeats
+from signalyard.llm.suffixes import anchored_strings
 from signalyard.llm.simhash import near_duplicates, simhash
 from signalyard.llm.token_files import read_token_files, write_token_files
 from signalyard.llm.url_rules import UrlRule, judge_urls
@@ -138,6 +139,13 @@ def test_repeats_match_brute_force(docs, none):
     assert find_repeats(none).count() == 0
 
 
+def test_text_that_repeats_itself_makes_few_stretches():
+    text = np.frombuffer(b"=" * 100_000, np.uint8)
+    anchor, first, end, digest = anchored_strings(text, np.zeros(0, np.int64), 50)
+    assert len(first) < 200 and len(set(digest[:-1].tolist())) == len(set(anchor.tolist())) == 1
+    assert first[0] == 0 and end[-1] == len(text) and (first[1:] == end[:-1] - 49).all()
+
+
 def test_edit_distance_against_the_plain_recurrence():
     def distance(a, b):
         row = list(range(len(b) + 1))
