@@ -117,9 +117,9 @@ def pack_documents(
         texts: list[bytes] = []
         held = 0
         for batch in batches:
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for key, ids in zip(batch.column(0).to_pylist(), ids_of.encode(batch.column(1))):
                 keys.append(key)
-                texts.append(ids_of.encode(text.as_py()) + end)
+                texts.append(ids + end)
                 held += len(texts[-1]) // 4
                 if held >= batch_ids:
                     sequence, rows = packed(keys, texts, sequence)

@@ -62,8 +62,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, b
             return pa.record_batch([pa.array([v], t) for v, t in zip(row, BLOCK_ARROW.types)], schema=BLOCK_ARROW)
 
         for batch in batches:
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                texts.append(ids_of.encode(text.as_py()) + end)
+            for key, ids in zip(batch.column(0).to_pylist(), ids_of.encode(batch.column(1))):
+                texts.append(ids + end)
                 keys.append(key)
                 held += len(texts[-1]) // 4
                 if held >= block_ids:

@@ -1,9 +1,11 @@
 """Encoding texts with a ``tokenizers`` file, many times faster on repeated words.
 
 The pre-tokenizers of the byte-pair vocabularies used here never join
-characters across the step from a non-space to a space, so a text can be cut
-there and the ids of its pieces joined. Each worker process keeps the ids of
-the pieces it has seen; only new pieces reach the tokenizer.
+characters across the step from a non-space to a space, or from an ASCII letter
+to a mark such as a comma. So a text can be cut there and the ids of its pieces
+joined. Arrow finds the different pieces of many texts at once. Each worker
+process keeps the ids of the pieces it has seen; only new pieces reach the
+tokenizer.
 """
 
 from __future__ import annotations
@@ -11,16 +13,26 @@ from __future__ import annotations
 import functools
 import os
 import re
+import string
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
-PIECE = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
+TOGETHER = 1 << 22  # bytes of text cut at once
 OTHER_SPACE = re.compile(r"[^\S \t\n\r]")
 SPACES = " \t\n\r"
 MARK = "\x00"
 BREAK = "\n" + MARK
 ID_TYPE = np.dtype("<u4")
 
+SPACE, LETTER, STOP, UNSURE = 1, 2, 4, 8
+KINDS = np.zeros(256, np.uint8)
+KINDS[list(SPACES.encode())] = SPACE
+KINDS[list(string.ascii_letters.encode())] = LETTER
+KINDS[list(b".,;:!?")] = STOP
+KINDS[list(b"\x0b\x0c\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3")] = UNSURE  # other spaces begin with one of these
+
 
 class Encoder:
     """Texts to token ids, as little-endian unsigned 32-bit bytes.
@@ -48,7 +60,7 @@ class Encoder:
     def _learn(self, pieces: list[str]) -> None:
         """Encode new pieces, most of them joined into one text with a mark between them."""
         joined, alone = [], []
-        for piece in dict.fromkeys(pieces):
+        for piece in pieces:
             simple = self.joins and piece[0] in SPACES and piece[-1] not in SPACES and MARK not in piece
             (joined if simple else alone).append(piece)
         for piece, ids in zip(alone, self._plain(alone)):
@@ -62,21 +74,35 @@ class Encoder:
             for piece, start, end in zip(joined, starts, ends, strict=True):
                 self.cache[piece] = raw[start:end]
 
-    def encode(self, text: str | None) -> bytes:
-        """Ids of the whole text; None counts as empty."""
-        if not text:
-            return b""
-        if OTHER_SPACE.search(text):
-            return self._plain([text])[0].tobytes()
-        pieces = PIECE.findall(text)
-        cache = self.cache
-        try:
-            return b"".join([cache[p] for p in pieces])
-        except KeyError:
-            if len(cache) > self.cache_pieces:
-                cache.clear()
-            self._learn([p for p in pieces if p not in cache])
-            return b"".join([cache[p] for p in pieces])
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """Ids of each whole text; null counts as empty."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        begins = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+        at = 0
+        while at < len(texts):
+            end = max(at + 1, int(np.searchsorted(begins, begins[at] + TOGETHER, side="right")) - 1)
+            data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[begins[at] : begins[end]]
+            yield from self._encode_together(data, begins[at : end + 1] - begins[at])
+            at = end
+
+    def _encode_together(self, data: np.ndarray, begins: np.ndarray) -> Iterator[bytes]:
+        kinds = KINDS[data]
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = ((kinds[1:] == SPACE) & (kinds[:-1] != SPACE)) | ((kinds[1:] == STOP) & (kinds[:-1] == LETTER))
+        cut[begins] = True
+        cuts = np.flatnonzero(cut)
+        pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)]).dictionary_encode()
+        names = pieces.dictionary.to_pylist()
+        if len(self.cache) > self.cache_pieces:
+            self.cache.clear()
+        self._learn([p for p in names if p not in self.cache])
+        ids = pa.array([self.cache[p] for p in names], pa.large_binary()).take(pieces.indices)
+        raw = memoryview(ids.buffers()[2] or b"")
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[np.searchsorted(cuts, begins)].tolist()
+        unsure = np.concatenate([[0], np.cumsum(kinds == UNSURE)])[begins]
+        for i, doubt in enumerate((unsure[1:] > unsure[:-1]).tolist()):
+            text = data[begins[i] : begins[i + 1]].tobytes().decode() if doubt else ""
+            yield self._plain([text])[0].tobytes() if OTHER_SPACE.search(text) else bytes(raw[ends[i] : ends[i + 1]])
 
 
 @functools.lru_cache(maxsize=2)

@@ -23,6 +23,7 @@ from signalyard.llm.quality import fit_weights, score_documents
 from signalyard.llm.repeats import find_repeats
 from signalyard.llm.suffixes import anchored_strings
 from signalyard.llm.simhash import near_duplicates, simhash
+from signalyard.llm.tokens import Encoder
 from signalyard.llm.token_files import read_token_files, write_token_files
 from signalyard.llm.url_rules import UrlRule, judge_urls
 
@@ -96,6 +97,14 @@ def test_packing_places_every_id_once(docs, none):
     assert pack_documents(none, tokenizer("byte_bpe_50k.json"), end_id=1).count() == 0
 
 
+def test_a_word_before_different_marks_is_encoded_once():
+    encoder = Encoder(tokenizer("byte_bpe_50k.json"))
+    texts = ["one word, two", None, "a word. A word;\xa0b", " word!?", ""]
+    want = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts))] == want
+    assert [piece for piece in encoder.cache if "word" in piece] == [" word"]
+
+
 def test_best_fit_takes_the_tightest_window():
     windows, offsets = best_fit_decreasing([6, 7, 3, 4, 10], 10)
     assert windows[2] == windows[1] and windows[3] == windows[0] and len(set(windows)) == 3
