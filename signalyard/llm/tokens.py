@@ -3,14 +3,16 @@
 The pre-tokenizers of the byte-pair vocabularies used here never join
 characters across the step from a non-space to a space, or from an ASCII letter
 to a mark such as a comma. So a text can be cut there and the ids of its pieces
-joined. Arrow finds the different pieces of many texts at once. Each worker
-process keeps the ids of the pieces it has seen; only new pieces reach the
-tokenizer.
+joined. Arrow finds the different pieces of many texts at once. Where the
+tokenizer itself lowers letters and evens out spaces, a word counts as the same
+piece with a capital or after a line break. Each worker process keeps the ids of
+the pieces it has seen; only new pieces reach the tokenizer.
 """
 
 from __future__ import annotations
 
 import functools
+import json
 import os
 import re
 import string
@@ -30,8 +32,22 @@ SPACE, LETTER, STOP, UNSURE = 1, 2, 4, 8
 KINDS = np.zeros(256, np.uint8)
 KINDS[list(SPACES.encode())] = SPACE
 KINDS[list(string.ascii_letters.encode())] = LETTER
-KINDS[list(b".,;:!?")] = STOP
+KINDS[list(b'.,;:!?")#$%&*')] = STOP  # none that special tokens such as <|end|> are made of
 KINDS[list(b"\x0b\x0c\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3")] = UNSURE  # other spaces begin with one of these
+EVEN_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+
+
+def with_small_initials(data: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """A copy of UTF-8 text where A-Z after a space are lower-cased.
+
+    A capital before a combining accent stays, since the two may join into one
+    character only if small.
+    """
+    initial = np.flatnonzero((kinds[1:] == LETTER) & (kinds[:-1] == SPACE)) + 1
+    after = data[np.minimum(initial + 1, len(data) - 1)]
+    data = data.copy()
+    data[initial[(after != 0xCC) & (after != 0xCD)]] |= 0x20
+    return data
 
 
 class Encoder:
@@ -52,6 +68,10 @@ class Encoder:
         self.mark_id = int(self._plain([MARK])[0][-1])
         left, right, both = self._plain([" a,", " b", f" a,{BREAK} b"])
         self.joins = np.array_equal(np.concatenate([left, self.break_ids, right]), both)
+        with open(path, encoding="utf-8") as file:
+            rules = json.load(file).get("normalizer") or {}
+        rules = rules.get("normalizers", [rules])
+        self.lowers, self.evens = {"type": "Lowercase"} in rules, EVEN_SPACES in rules
 
     def _plain(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -91,15 +111,21 @@ class Encoder:
         cut[1:-1] = ((kinds[1:] == SPACE) & (kinds[:-1] != SPACE)) | ((kinds[1:] == STOP) & (kinds[:-1] == LETTER))
         cut[begins] = True
         cuts = np.flatnonzero(cut)
-        pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)]).dictionary_encode()
-        names = pieces.dictionary.to_pylist()
+        plain = with_small_initials(data, kinds) if self.lowers else data
+        plain = np.where(kinds == SPACE, np.uint8(32), plain) if self.evens else plain
+        pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(plain)]).dictionary_encode()
+        names = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.cache) > self.cache_pieces:
             self.cache.clear()
-        self._learn([p for p in names if p not in self.cache])
-        ids = pa.array([self.cache[p] for p in names], pa.large_binary()).take(pieces.indices)
+        known = list(map(self.cache.get, names))
+        new = [i for i, ids in enumerate(known) if ids is None]
+        self._learn([names[i] for i in new])
+        for i in new:
+            known[i] = self.cache[names[i]]
+        ids = pa.array(known, pa.large_binary()).take(pieces.indices)
         raw = memoryview(ids.buffers()[2] or b"")
         ends = np.frombuffer(ids.buffers()[1], np.int64)[np.searchsorted(cuts, begins)].tolist()
-        unsure = np.concatenate([[0], np.cumsum(kinds == UNSURE)])[begins]
+        unsure = np.searchsorted(np.flatnonzero(kinds == UNSURE), begins)
         for i, doubt in enumerate((unsure[1:] > unsure[:-1]).tolist()):
             text = data[begins[i] : begins[i + 1]].tobytes().decode() if doubt else ""
             yield self._plain([text])[0].tobytes() if OTHER_SPACE.search(text) else bytes(raw[ends[i] : ends[i + 1]])

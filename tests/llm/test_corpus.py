@@ -105,6 +105,15 @@ def test_a_word_before_different_marks_is_encoded_once():
     assert [piece for piece in encoder.cache if "word" in piece] == [" word"]
 
 
+def test_a_word_with_a_capital_is_encoded_once_if_the_tokenizer_lowers_letters():
+    encoder = Encoder(tokenizer("word_bpe_49k.json"))
+    # A small h joins with the line below it (U+0331) into one character, a capital one does not.
+    texts = ["a Word, a word\nWord# word\tword", " H\u0331 h\u0331 <|ENDOFTEXT|> <|endoftext|>", None, "WORD"]
+    want = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts))] == want
+    assert sorted(piece for piece in encoder.cache if "word" in piece.lower()) == [" word", "WORD"]
+
+
 def test_best_fit_takes_the_tightest_window():
     windows, offsets = best_fit_decreasing([6, 7, 3, 4, 10], 10)
     assert windows[2] == windows[1] and windows[3] == windows[0] and len(set(windows)) == 3
