multi_touch_attribution: compare few sales with clicks directly

Symptom: the report shuffled ten times as much data as it read.
Evidence: over 0.07 GB it wrote 750 MB of shuffle data and read 926 MB. Most of it were running totals kept for every buyer, with two rows for each sale and each channel the buyer ever used.
Fix: sales are joined with their buyer's clicks by period. Only where a buyer has more than two sales in a tenth of the window do the others use running totals. The clicks are dealt out once for both.
Effect: at 1 GB of input CPU 1405 -> 798 s, shuffle 8.56 -> 3.44 GB, spill 0.02 -> 0.00 GB, read 1.10 -> 0.83 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 906 -> 520 MB; at 6 GB of input CPU 6701 -> 3450 s, shuffle 52.84 -> 20.79 GB, spill 0.00 -> 0.00 GB, read 6.62 -> 4.99 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 638 -> 621 MB; with hot keys, at 1 GB of input CPU 1526 -> 894 s, shuffle 8.19 -> 3.95 GB, spill 0.01 -> 0.00 GB, read 1.07 -> 0.81 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 889 -> 805 MB.

@@ -2,8 +2,8 @@
 
 A sale belongs to the visitors who made the click it is credited to. Repeated
 rows and later deliveries of a click or purchase count once. One visitor may
-hold a large share of all clicks, so nothing here gathers a visitor's clicks in
-one task, and no sale is paired with single clicks.
+hold a large share of all clicks, so nothing here needs all clicks of a visitor in
+one task, and only a bounded number of sales is compared with the same click.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from signalyard.functions.dates import utc_date
 
 SALE = ["purchase_id", "click_id", "revenue", "purchase_timestamp", "user_id"]
 MICROS_PER_HOUR = 3_600_000_000
+# Moments of sale in a tenth of the attribution window that a buyer's clicks are compared with one by one.
+MOST_COMPARED = 2
 
 
 def visitor_clicks(clicks: DataFrame) -> DataFrame:
@@ -58,6 +60,54 @@ def running_totals(points: DataFrame, keys: list[str], order: str, value: str, s
     return both.withColumn("total", F.sum(value).over(within)).where(~F.col("_carried")).drop("_carried", "_stretch")
 
 
+def _periods(instant: str, span: int) -> Column:
+    """A row for each period of ``span`` microseconds that the ``span`` before ``instant`` touches."""
+    own = F.floor(F.col(instant) / F.lit(span))
+    return F.explode(F.array(own - 1, own))
+
+
+def _single_clicks(touches: DataFrame, moments: DataFrame, window: int, span: int) -> DataFrame:
+    """One row for each click within ``window`` before a moment of sale.
+
+    A click meets every moment of its buyer's period and the next, so these must be few.
+    """
+    near = moments.select("user_id", "sold", _periods("sold", span).alias("period"))
+    within = F.col("at").between(F.col("sold") - window, F.col("sold"))
+    return touches.join(near, ["user_id", "period"]).where(within).select("user_id", "sold", "label", F.lit(1).alias("touches"))
+
+
+def _counted_clicks(touches: DataFrame, moments: DataFrame, window: int, span: int) -> DataFrame:
+    """Rows whose ``touches`` add up to the clicks within ``window`` before a moment of sale, from running totals.
+
+    The number of a buyer's clicks on a channel within the window is a difference of
+    two running totals, so the work grows with clicks plus sales, never with their pairs.
+    """
+    near = moments.select("user_id", "sold", _periods("sold", span).alias("period")).groupBy("user_id", "period").agg(
+        F.min("sold").alias("first_sold"), F.max("sold").alias("last_sold")
+    )
+    within = F.col("at").between(F.col("first_sold") - window, F.col("last_sold"))
+    same = (touches["user_id"] == near["user_id"]) & (touches["period"] == near["period"])
+    # Dealt out once for the channels and both uses in the running totals, evenly also for a busy buyer.
+    touches = touches.join(near, same & within, "left_semi").select("user_id", "label", "at").repartition("user_id", "label", "at")
+    channels = touches.groupBy("user_id", "label").agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
+    # Three places per microsecond: before its clicks, the clicks, after them.
+    ends = F.create_map(F.lit(1), F.col("sold") * 3 + 2, F.lit(-1), (F.col("sold") - window) * 3)
+    asked = (
+        moments.join(channels, "user_id")
+        .where((F.col("first_at") <= F.col("sold")) & (F.col("last_at") >= F.col("sold") - window))
+        .select("user_id", "sold", "label", F.explode(ends).alias("sign", "place"))
+        .withColumn("clicks", F.lit(0))
+    )
+    made = touches.select("user_id", "label", (F.col("at") * 3 + 1).alias("place"), F.lit(1).alias("clicks"))
+    counted = running_totals(
+        asked.unionByName(made, allowMissingColumns=True), ["user_id", "label"], "place", "clicks", 3 * MICROS_PER_HOUR
+    )
+    # Ends without clicks before them add nothing.
+    return counted.where(F.col("sign").isNotNull() & (F.col("total") > 0)).select(
+        "user_id", "sold", "label", (F.col("sign") * F.col("total")).alias("touches")
+    )
+
+
 def multi_touch_attribution(clicks: DataFrame, purchases: DataFrame, window_hours: int = 720) -> DataFrame:
     """Sales and revenue per channel, each sale shared equally by its buyer's clicks before it.
 
@@ -66,36 +116,26 @@ def multi_touch_attribution(clicks: DataFrame, purchases: DataFrame, window_hour
     NULL channel is a channel of its own.
 
     Sales of one buyer at the same moment have the same clicks before them and are
-    counted as one. The number of a buyer's clicks on a channel within the window
-    is a difference of two running totals, so the work grows with clicks plus
-    sales, never with their pairs.
+    counted as one. Most buyers have few such moments, and these are compared with the
+    buyer's clicks directly. If a buyer has more than ``MOST_COMPARED`` of them in a
+    tenth of the window, the rest take their number of clicks from running totals.
     """
+    window, span = window_hours * MICROS_PER_HOUR, max(window_hours, 1) * MICROS_PER_HOUR
     touches = visitor_clicks(clicks).select(
         "user_id", _label(F.col("channel")).alias("label"), F.unix_micros("click_timestamp").alias("at")
-    )
-    channels = touches.groupBy("user_id").agg(F.collect_set("label").alias("labels"))
+    ).withColumn("period", F.floor(F.col("at") / F.lit(span)))
     sales = visitor_sales(clicks, purchases).groupBy("user_id", F.unix_micros("purchase_timestamp").alias("sold")).agg(
         F.count(F.lit(1)).alias("sales"), F.sum(F.coalesce("revenue", F.lit(0.0))).alias("revenue")
     )
-    # Three places per microsecond: before its clicks, the clicks, after them.
-    ends = F.create_map(F.lit(1), F.col("sold") * 3 + 2, F.lit(-1), (F.col("sold") - window_hours * MICROS_PER_HOUR) * 3)
-    asked = (
-        sales.join(channels, "user_id")
-        .select("user_id", "sold", "sales", "revenue", F.explode("labels").alias("label"), ends.alias("ends"))
-        .select("user_id", "sold", "sales", "revenue", "label", F.explode("ends").alias("sign", "place"))
-        .withColumn("clicks", F.lit(0))
-    )
-    made = touches.select("user_id", "label", (F.col("at") * 3 + 1).alias("place"), F.lit(1).alias("clicks"))
-    counted = running_totals(
-        asked.unionByName(made, allowMissingColumns=True), ["user_id", "label"], "place", "clicks", 3 * MICROS_PER_HOUR
-    )
-    # Dealt by sale once, for the counts per channel and for their sum. Ends without clicks before them add nothing.
+    together = Window.partitionBy("user_id", F.floor(F.col("sold") / F.lit(span // 10))).orderBy("sold")
+    moments = sales.select("user_id", "sold").withColumn("place", F.count("sold").over(together))
+    few, others = moments.where(F.col("place") <= MOST_COMPARED), moments.where(F.col("place") > MOST_COMPARED)
+    found = _single_clicks(touches, few, window, span).unionByName(_counted_clicks(touches, others, window, span))
     per_channel = (
-        counted.where(F.col("sign").isNotNull() & (F.col("total") > 0)).repartition("user_id", "sold")
-        .groupBy("user_id", "sold", "label")
-        .agg(F.sum(F.col("sign") * F.col("total")).alias("touches"), F.max("sales").alias("sales"), F.max("revenue").alias("revenue"))
-        .withColumn("share", F.col("touches") / F.sum("touches").over(Window.partitionBy("user_id", "sold")))
+        found.groupBy("user_id", "sold", "label").agg(F.sum("touches").alias("touches"))
         .where(F.col("touches") > 0)
+        .withColumn("share", F.col("touches") / F.sum("touches").over(Window.partitionBy("user_id", "sold")))
+        .join(sales, ["user_id", "sold"])
     )
     return per_channel.groupBy("label").agg(
         F.sum(F.col("share") * F.col("sales")).alias("credited_sales"),

@@ -1,9 +1,11 @@
 """Shared credit for sales and monthly cohorts, worked out by hand."""
 
 import datetime as dt
+from collections import defaultdict
 
 import pytest
 
+from signalyard.operators import journeys
 from signalyard.operators.journeys import cohort_revenue, multi_touch_attribution, running_totals
 
 from test_marketing import CLICKS_DDL, PURCHASES_DDL
@@ -53,6 +55,39 @@ def test_sales_of_one_moment_share_their_clicks(spark):
     assert got == {"Google": (1.5, 2.0), "Email": (3.5, 15.0)}
 
 
+@pytest.mark.parametrize("hours", [0, 1, 720])
+def test_buyer_with_many_sales_in_a_short_time(spark, hours):
+    minutes = [dt.timedelta(minutes=m) for m in range(0, 200, 5)]
+    clicks = [click(f"c{i}", ("Google", "Email", None)[i % 3], "u", SALE_AT + at) for i, at in enumerate(minutes)]
+    clicks += [click("old", "Email", "u", SALE_AT - DAYS_30), click("nodate", "Email", "u", None)]
+    sales = [(f"p{i}", f"c{i}", None if i == 7 else float(i), SALE_AT + at + TICK * (i % 2)) for i, at in enumerate(minutes)]
+    expected = defaultdict(lambda: [0.0, 0.0])
+    for _, _, revenue, sold in sales:
+        near = [c[2] for c in clicks if c[4] and sold - dt.timedelta(hours=hours) <= c[4] <= sold]
+        for channel in near:
+            expected[channel][0] += 1 / len(near)
+            expected[channel][1] += (revenue or 0.0) / len(near)
+    purchases = [(*sale, SALE_AT) for sale in sales] * 2 + [("undated", "c1", 1.0, None, SALE_AT)]
+    got = multi_touch_attribution(*tables(spark, clicks, purchases), hours).collect()
+    assert {r.channel: [r.credited_sales, r.credited_revenue] for r in got} == {c: pytest.approx(v) for c, v in expected.items()}
+
+
+def test_only_sales_beyond_a_few_need_running_totals(spark, monkeypatch):
+    sizes = []
+
+    def noted(points, *args):
+        sizes.append(points.count())
+        return running_totals(points, *args)
+
+    monkeypatch.setattr(journeys, "running_totals", noted)
+    few = journeys.MOST_COMPARED
+    clicks = [click(f"c{i}", "Google", "u", SALE_AT + TICK * i) for i in range(few + 1)]
+    sales = [(f"p{i}", f"c{i}", 1.0, SALE_AT + TICK * i, SALE_AT) for i in range(few + 1)]
+    for number in (few, few + 1):
+        assert [r.credited_sales for r in multi_touch_attribution(*tables(spark, clicks, sales[:number])).collect()] == [number]
+    assert sizes == [0, few + 3]  # the clicks, and two ends for the last sale
+
+
 def test_running_totals_over_stretches(spark):
     points = spark.createDataFrame([("x", at, 1) for at in (-7, -1, 0, 3, 3, 10, 25)] + [("y", 3, 5)], "key string, at long, n long")
     got = sorted((r.key, r["at"], r.total) for r in running_totals(points, ["key"], "at", "n", 5).collect())
