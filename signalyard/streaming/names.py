yearly_stats_stream: land each year's rows in one file per batch

Symptom: the stream used much CPU time for the few rows it handles.
Evidence: every task wrote a file for each year of the batch, 123 files for 71,542 rows, and the dedup and the statistics then opened all of them again. Writing them was the largest part of the task time.
Fix: a batch's new rows are brought together by year before they are written; a large year is still split between tasks.
Effect: at 1 GB of input CPU 1364 -> 1027 s, shuffle 0.97 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.39 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 118 -> 268 MB; at 6 GB of input CPU 2915 -> 2212 s, shuffle 6.91 -> 6.85 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 2.41 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1244 -> 924 s, shuffle 0.88 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.34 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 109 -> 268 MB.

@@ -111,7 +111,8 @@ def yearly_stats(
                 F.col(BATCH_COLUMN) < batch_id
             )
             rows = join_null_safe(rows, earlier.select(*NAME_COLUMNS), NAME_COLUMNS, "left_anti")
-            land_batch(rows, silver_path, batch_id, partition_by=("year",))
+            # Else every task writes a file for each year, and all later batches with these years read them.
+            land_batch(rows.hint("rebalance", "year"), silver_path, batch_id, partition_by=("year",))
             silver = read_partitions(session, silver_path, landed, "year", years)
             stats = nm.yearly_name_stats(silver.drop(BATCH_COLUMN))
             upsert_partitions(session, stats, stats_path, ["year", "sex"], "year", STATS_SCHEMA)

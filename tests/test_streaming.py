@@ -206,6 +206,16 @@ def test_yearly_stats_drop_repeats_across_batches(spark, run_dir):
     assert [tuple(r) for r in rows] == [(2020, "F", 10, 2, 10 / 3)]
 
 
+def test_yearly_stats_land_few_files(spark, run_dir):
+    feed = os.path.join(run_dir, "in")
+    rows = [(year, name, county, None, 2) for year in (2020, 2021) for name in ("ADA", "BEA", "CAL", None) for county in "NESW"]
+    drop(spark, rows + rows[:5], names.NAME_SCHEMA, feed, "f0")
+    stats = names.yearly_stats(spark, feed, f"{run_dir}/silver", f"{run_dir}/stats", f"{run_dir}/ckpt").collect()
+    assert sorted(tuple(r) for r in stats) == [(2020, None, 32, 3, 2.0), (2021, None, 32, 3, 2.0)]
+    landed = [f for _, _, files in os.walk(f"{run_dir}/silver") for f in files if f.startswith("part-")]
+    assert len(landed) == 2
+
+
 def test_arm_summary_stream_counts_every_row(spark, run_dir):
     feed = os.path.join(run_dir, "in")
     drop(spark, [("e", 1, "A", None, 1, ts(1)), ("e", 2, "A", None, 0, ts(1)), ("e", 3, "B", None, None, ts(1))],
